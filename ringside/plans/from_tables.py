@@ -105,3 +105,95 @@ def matchup_history(spark: SparkSession, base: str) -> DataFrame:
 def as_of_snapshot(spark: SparkSession, base: str) -> DataFrame:
     s = Stages(spark, base)
     return FT.as_of_snapshot(s.fighter_requests(), s.bouts)
+
+
+def _parsed(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.sources import pages as PG
+
+    return PG.parsed_pages(Stages(spark, base).raw("web_pages"))
+
+
+def extract_event_index(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.sources import pages as PG
+
+    return PG.event_index(_parsed(spark, base))
+
+
+def extract_event_bouts(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.sources import pages as PG
+
+    return PG.event_bouts(_parsed(spark, base))
+
+
+def extract_fight_results(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.sources import pages as PG
+
+    return PG.fight_results(_parsed(spark, base))
+
+
+def extract_round_stats(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.sources import pages as PG
+
+    return PG.round_stats(_parsed(spark, base))
+
+
+def extract_fighter_index(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.sources import pages as PG
+
+    return PG.fighter_index(_parsed(spark, base))
+
+
+def extract_fighter_profiles(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.sources import pages as PG
+
+    return PG.fighter_profiles(_parsed(spark, base))
+
+
+def quarantine_bad_pages(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.sources import pages as PG
+
+    return PG.bad_pages(_parsed(spark, base))
+
+
+def unseen_fighters(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.plans import extraction as X
+
+    s = Stages(spark, base)
+    return X.unseen_fighters(s.raw("web_pages"), s.raw("fighter_details"))
+
+
+def unseen_events(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.plans import extraction as X
+    from ringside.sources import pages as PG
+
+    s = Stages(spark, base)
+    pages = s.raw("web_pages")
+    return X.unseen_events(PG.event_index(PG.parsed_pages(pages)), s.raw("event_details"), pages)
+
+
+def refresh_raw_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Run the refresh once against the given raw tables; new versions go to the shared folder."""
+    from ringside.plans import extraction as X
+
+    s = Stages(spark, base)
+    raw = {n: s.raw(n) for n in X.RAW_FROM_PAGES}
+    rows, _ = X.refresh(spark, s.raw("web_pages"), raw)
+    return rows
+
+
+def backfill_raw_tables(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.plans import extraction as X
+
+    return X.backfill(spark, Stages(spark, base).raw("web_pages"))
+
+
+def stream_new_fight_results(spark: SparkSession, base: str) -> DataFrame:
+    """Land the stored pages in a folder and stream it through the result extractor."""
+    from ringside.plans import extraction as X
+    from ringside.session import new_version_path
+
+    s = Stages(spark, base)
+    root = new_version_path(spark, "stream_fight_results")
+    s.raw("web_pages").write.parquet(f"{root}/landing")
+    return X.stream_fight_results(spark, f"{root}/landing", s.raw("fight_results"),
+                                  f"{root}/sink", f"{root}/checkpoint")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,9 +50,14 @@ def shared_dir(spark: SparkSession) -> str:
         if jvm_dir.isDefined():
             path = jvm_dir.get()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder"
+            )
+        # A single-machine session has no shared storage; its own scratch
+        # folder is the only place every task can see.
+        path = tempfile.mkdtemp(prefix="ringside-")
+        spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
