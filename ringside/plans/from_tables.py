@@ -8,6 +8,7 @@ tables and returns the resulting DataFrame without collecting it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ringside.operators import bouts as B
 from ringside.operators import clean as C
@@ -197,3 +198,129 @@ def stream_new_fight_results(spark: SparkSession, base: str) -> DataFrame:
     s.raw("web_pages").write.parquet(f"{root}/landing")
     return X.stream_fight_results(spark, f"{root}/landing", s.raw("fight_results"),
                                   f"{root}/sink", f"{root}/checkpoint")
+
+
+def _store(spark: SparkSession, base: str):
+    from ringside.plans.store_build import StoreBuild
+
+    return StoreBuild(Stages(spark, base))
+
+
+def _name_requests(stages: Stages) -> DataFrame:
+    return stages.fighter_requests().select(F.col("fighter").alias("name")).distinct()
+
+
+def load_store_fighters(spark: SparkSession, base: str) -> DataFrame:
+    return _store(spark, base).fighters
+
+
+def load_store_fighter_stats(spark: SparkSession, base: str) -> DataFrame:
+    return _store(spark, base).fighter_stats
+
+
+def load_store_fights(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.operators.store import FIGHT_COLUMNS
+
+    return _store(spark, base).fights.select(*FIGHT_COLUMNS)
+
+
+def load_store_fight_stats(spark: SparkSession, base: str) -> DataFrame:
+    return _store(spark, base).fight_stats
+
+
+def store_constraint_rejects(spark: SparkSession, base: str) -> DataFrame:
+    return _store(spark, base).rejects()
+
+
+def seed_store(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.plans.store_build import seed
+
+    counts, _ = seed(spark, Stages(spark, base))
+    return counts
+
+
+def fighter_lookup(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.operators import store_queries as SQ
+
+    st = _store(spark, base)
+    return SQ.fighter_lookup(_name_requests(st.s), st.fighters)
+
+
+def fighter_profile_wide(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.operators import store_queries as SQ
+
+    st = _store(spark, base)
+    return SQ.fighter_profile_wide(st.fighters, st.fighter_stats)
+
+
+def fighters_by_name(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.operators import store_queries as SQ
+
+    st = _store(spark, base)
+    return SQ.fighters_by_name(SQ.fighter_profile_wide(st.fighters, st.fighter_stats))
+
+
+def fighter_fights_before(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.operators import store_queries as SQ
+
+    st = _store(spark, base)
+    req = st.s.fighter_requests().select(F.col("fighter").alias("name"),
+                                         F.col("date").alias("as_of"))
+    return SQ.fighter_fights_before(req, st.fighters, st.fights)
+
+
+def fact_averages_before(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.operators import store_queries as SQ
+
+    st = _store(spark, base)
+    req = st.s.fighter_requests().select("fighter", F.col("date").alias("as_of"))
+    return SQ.fact_averages_before(req, st.fighters, st.fight_stats, st.fights)
+
+
+def long_differentials(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.operators import store_queries as SQ
+
+    return SQ.long_differentials(_store(spark, base).fight_stats)
+
+
+def long_history_summary(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.operators import store_queries as SQ
+
+    st = _store(spark, base)
+    req = st.s.fighter_requests().select("fighter", F.col("date").alias("as_of"))
+    return SQ.long_history_summary(req, st.fighters, SQ.long_differentials(st.fight_stats),
+                                   st.fights)
+
+
+def class_histograms(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.operators import store_queries as SQ
+
+    st = _store(spark, base)
+    return SQ.class_histograms(st.fight_stats, st.fighter_stats, st.fighters)
+
+
+def facts_by_weight_class(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.operators import store_queries as SQ
+
+    st = _store(spark, base)
+    return SQ.facts_by_weight_class(st.fight_stats, st.fighters)
+
+
+def fight_full_view(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.operators import store_queries as SQ
+
+    st = _store(spark, base)
+    return SQ.fight_full_view(st.fights, st.fighters, st.fight_stats)
+
+
+def fights_latest_first(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.operators import store_queries as SQ
+
+    st = _store(spark, base)
+    return SQ.fights_latest_first(st.fights, st.fighters)
+
+
+def weight_class_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.operators import store_queries as SQ
+
+    return SQ.weight_class_percentiles(_store(spark, base).profiles_with_class)
