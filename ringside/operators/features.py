@@ -188,3 +188,37 @@ def as_of_snapshot(fighter_requests: DataFrame, bouts: DataFrame,
         .select("fighter", "date", "asof.last_bout_date", "asof.age", "asof.weight",
                 "asof.reach", "asof.avg_sig_str_landed")
     )
+
+
+def matchup_features(requests: DataFrame, bouts: DataFrame,
+                     spec: H.FeatureSpec | None = None) -> DataFrame:
+    """Full-width model inputs for requested (fighter, opponent, date) matchups.
+
+    The columns are named as in the feature table (``precomp_*``,
+    ``opponent_precomp_*`` and ``precomp_*_vs_opp``), so a model trained on
+    the feature table scores them directly. For a real bout the values equal
+    its feature row; a name without bouts gets all zeros.
+    """
+    spec = spec or H.FeatureSpec(measures=H.ALL_MEASURES, gap_measures=H.GAP_MEASURES)
+    cols = H.history_columns(spec.measures)
+    req = H.with_day(requests)
+    probes = req.select(F.col("fighter").alias(spec.entity), "day").unionByName(
+        req.select(F.col("opponent").alias(spec.entity), "day")
+    ).distinct()
+    hist = H.daily_history(H.with_day(bouts), spec, probes=probes).select(
+        spec.entity, "day", *[F.col(c).alias(f"precomp_{c}") for c in cols]
+    )
+    own = hist.withColumnRenamed(spec.entity, "fighter")
+    opp = hist.select(
+        F.col(spec.entity).alias("opponent"), "day",
+        *[F.col(f"precomp_{c}").alias(f"opponent_precomp_{c}") for c in cols],
+    )
+    joined = req.join(own, ["fighter", "day"]).join(opp, ["opponent", "day"])
+    gaps = H.opponent_gaps(joined, spec.gaps(), own="precomp_", opp="opponent_precomp_",
+                           out_prefix="precomp_")
+    return joined.select(
+        "fighter", "opponent", "date",
+        *[f"precomp_{c}" for c in cols],
+        *[f"opponent_precomp_{c}" for c in cols],
+        *gaps,
+    )

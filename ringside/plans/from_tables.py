@@ -324,3 +324,132 @@ def weight_class_percentiles(spark: SparkSession, base: str) -> DataFrame:
     from ringside.operators import store_queries as SQ
 
     return SQ.weight_class_percentiles(_store(spark, base).profiles_with_class)
+
+
+def clean_all_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Write the four typed tables as a new version; one row per table with its row count."""
+    from ringside.plans.cleaning import clean_all
+
+    rows, _ = clean_all(Stages(spark, base))
+    return rows
+
+
+def feature_table_summary(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.operators import profile as PR
+
+    s = Stages(spark, base)
+    diffs = B.bout_differentials(s.totals, s.profiles)
+    return PR.summary(diffs.join(s.totals, ["event", "bout", "fighter"]))
+
+
+def approx_feature_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.operators import profile as PR
+
+    s = Stages(spark, base)
+    totals = B.bout_side_totals(s.rounds, s.results, keep_url=True)
+    return PR.quartiles_by_class(totals.join(s.results.select("url", "weightclass"), "url"))
+
+
+def odds_flatten(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.operators import odds as OD
+
+    return OD.flatten_odds(Stages(spark, base).raw("odds_feed"))
+
+
+def odds_consensus(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.operators import odds as OD
+
+    return OD.odds_consensus(Stages(spark, base).raw("odds_feed"))
+
+
+def time_split(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.operators import model as M
+
+    rows = Stages(spark, base).bouts.select("event", "bout", "fighter", "date")
+    return M.time_split(rows)
+
+
+def train_logistic(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.plans import modelling as ML
+
+    return ML.test_scores(Stages(spark, base), "logistic")
+
+
+def train_random_forest(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.plans import modelling as ML
+
+    return ML.test_scores(Stages(spark, base), "forest")
+
+
+def train_boosted_trees(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.plans import modelling as ML
+
+    return ML.test_scores(Stages(spark, base), "boosted")
+
+
+def holdout_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.plans import modelling as ML
+
+    return ML.holdout_accuracy(Stages(spark, base), "boosted")
+
+
+def top_feature_importance(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.plans import modelling as ML
+
+    return ML.top_feature_importance(Stages(spark, base))
+
+
+def score_matchups(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.plans import modelling as ML
+
+    s = Stages(spark, base)
+    model, meta = ML.trained(s, "boosted")
+    return ML.score_matchups(s, model, meta["semantics"])
+
+
+def score_card_both_ways(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.plans import modelling as ML
+
+    s = Stages(spark, base)
+    model, meta = ML.trained(s, "boosted")
+    return ML.score_card_both_ways(s, model, meta["semantics"])
+
+
+def expected_value(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.operators import odds as OD
+    from ringside.plans import modelling as ML
+
+    s = Stages(spark, base)
+    model, meta = ML.trained(s, "boosted")
+    card = ML.score_card_both_ways(s, model, meta["semantics"])
+    return OD.expected_value(card, OD.odds_consensus(s.raw("odds_feed")))
+
+
+def tune_boosted_trees(spark: SparkSession, base: str) -> DataFrame:
+    """The trial table of the seeded search; the best setting is refit and saved."""
+    from ringside.plans import modelling as ML
+
+    s = Stages(spark, base)
+    trials = ML.tune(s)
+    ML.trained(s, "tuned", setting=ML.best_setting(trials))
+    return trials
+
+
+def train_and_predict(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.plans import modelling as ML
+
+    rows, _ = ML.train_and_predict(Stages(spark, base))
+    return rows
+
+
+def incremental_feature_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Refresh the stored point-in-time record of this table folder with what is new."""
+    import hashlib
+
+    from ringside.plans.incremental import refresh_record
+    from ringside.session import shared_dir
+
+    name = hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:16]
+    rows, _ = refresh_record(spark, f"{shared_dir(spark)}/record_state/{name}",
+                             Stages(spark, base).bouts)
+    return rows
