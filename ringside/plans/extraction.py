@@ -1,4 +1,4 @@
-"""Page jobs: backfill, scheduled refresh, quarantine and the streaming result extractor.
+"""Page jobs: backfill, scheduled refresh and quarantine.
 
 Written tables are never overwritten in place: each run writes a new version
 folder under the cluster's shared folder (``spark.checkpoint.dir``) and
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ringside.functions import parse as P
 from ringside.session import new_version_path
 from ringside.sources import pages as PG
-from ringside.sources.raw import RAW_SCHEMAS, conform
+from ringside.sources.raw import conform
 
 # The six raw tables a page corpus is turned into, and the extractor of each.
 RAW_FROM_PAGES = {
@@ -136,43 +136,3 @@ def refresh(
         conform(raw[name], name).unionByName(new_rows).write.mode("errorifexists").parquet(path)
         paths[name] = path
     return new_index, paths
-
-
-def stream_fight_results(
-    spark: SparkSession,
-    pages_path: str,
-    known_results: DataFrame,
-    sink_path: str,
-    checkpoint_path: str,
-) -> DataFrame:
-    """Extract results of fight pages not seen before from a stream of stored pages.
-
-    The page folder is read as a file stream; each micro-batch drops urls
-    already in the raw results or in the sink, keeps the earliest copy per url
-    and appends to the sink table. Progress is checkpointed; a replayed batch
-    rewrites its own batch folder, so a restart never loses or repeats rows.
-    Runs until the available pages are processed, then returns the sink.
-    """
-    known = known_results.select("url").distinct()
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        fights = batch.where(F.col("url").contains("/fight-details/"))
-        first = fights.groupBy("url").agg(F.min(F.struct("fetched_at", "html")).alias("m")) \
-            .select("url", "m.fetched_at", "m.html")
-        rows = PG.fight_results(PG.parsed_pages(first)).join(known, "url", "left_anti")
-        if batch_id > 0:
-            earlier = spark.read.parquet(sink_path).where(F.col("batch") < batch_id)
-            rows = rows.join(earlier.select("url"), "url", "left_anti")
-        # A replayed batch id rewrites only its own folder, which this job made.
-        rows.write.mode("overwrite").parquet(f"{sink_path}/batch={batch_id}")
-
-    stream = (
-        spark.readStream.schema(RAW_SCHEMAS["web_pages"]).parquet(pages_path)
-        .writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
-    )
-    stream.awaitTermination()
-    return spark.read.parquet(sink_path).select(*PG.RESULT_COLUMNS)
-

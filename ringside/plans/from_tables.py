@@ -190,13 +190,13 @@ def backfill_raw_tables(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_new_fight_results(spark: SparkSession, base: str) -> DataFrame:
     """Land the stored pages in a folder and stream it through the result extractor."""
-    from ringside.plans import extraction as X
     from ringside.session import new_version_path
+    from ringside.streaming.results import stream_fight_results
 
     s = Stages(spark, base)
     root = new_version_path(spark, "stream_fight_results")
     s.raw("web_pages").write.parquet(f"{root}/landing")
-    return X.stream_fight_results(spark, f"{root}/landing", s.raw("fight_results"),
+    return stream_fight_results(spark, f"{root}/landing", s.raw("fight_results"),
                                   f"{root}/sink", f"{root}/checkpoint")
 
 

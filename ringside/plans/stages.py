@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from ringside.functions import parse as P
 from ringside.operators import bouts as B
 from ringside.operators import clean as C
+from ringside.session import shared_dir
 from ringside.sources.raw import read_raw
 
 
 class Stages:
     def __init__(self, spark: SparkSession, base: str, deny: tuple[str, ...] = (),
-                 divisions: dict[str, int] | None = None):
+                 divisions: dict[str, int] | None = None, materialize: bool = True):
         self.spark = spark
+        self.materialize = materialize
         # Constraint inference over the wide cleaning plans is exponential in
         # planning memory; every filter here is explicit, so it gains nothing.
         spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
@@ -49,14 +51,28 @@ class Stages:
     def rounds(self) -> DataFrame:
         return C.clean_rounds(self.raw("fight_stats"))
 
+    def _cut(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+        Bout sides feed several branches of one plan (own and opponent side,
+        daily history and the join back); reading them from a checkpoint
+        computes the round roll-up once instead of once per branch, keeps
+        plans short, and survives the loss of executors that held shuffle
+        output.
+        """
+        if not self.materialize:
+            return df
+        shared_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     @cached_property
     def totals(self) -> DataFrame:
-        return B.bout_side_totals(self.rounds, self.results)
+        return self._cut(B.bout_side_totals(self.rounds, self.results))
 
     @cached_property
     def bouts(self) -> DataFrame:
         """The 120-column bout-side table every history feature reads."""
-        return B.bout_table(self.totals, self.profiles)
+        return self._cut(B.bout_table(self.totals, self.profiles))
 
     def requests(self) -> DataFrame:
         """Upcoming matchups as cleaned (fighter, opponent, date) requests, once each."""
