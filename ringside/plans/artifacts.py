@@ -32,6 +32,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder this job wrote to its final name (atomic on HDFS-like stores)."""
+    fs, src = _fs(spark, source)
+    _, dst = _fs(spark, target)
+    if not fs.rename(src, dst):
+        raise RuntimeError(f"could not rename {source} to {target}")
+
+
 def mark_done(spark: SparkSession, folder: str, meta: dict | None = None) -> None:
     fs, _ = _fs(spark, folder)
     jvm = spark.sparkContext._jvm

@@ -110,13 +110,21 @@ def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
         .option("header", True)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a table as header CSV, quoting with doubled quotes."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """Write a table as header CSV, quoting with doubled quotes.
+
+    Leading and trailing spaces are kept: raw text is written as scraped, and
+    the cleaning step decides what white space means.
+    """
+    (df.write.mode("errorifexists").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:

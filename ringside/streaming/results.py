@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringside.plans.artifacts import exists, rename
 from ringside.sources import pages as PG
 from ringside.sources.raw import RAW_SCHEMAS
 
@@ -20,9 +23,11 @@ def stream_fight_results(
 
     The page folder is read as a file stream; each micro-batch drops urls
     already in the raw results or in the sink, keeps the earliest copy per url
-    and appends to the sink table. Progress is checkpointed; a replayed batch
-    rewrites its own batch folder, so a restart never loses or repeats rows.
-    Runs until the available pages are processed, then returns the sink.
+    and appends to the sink table. Progress is checkpointed. Each batch is
+    written to a staging folder and then renamed to ``batch=<id>``; a batch
+    replayed after a restart finds its folder already committed and writes
+    nothing, so a restart never loses or repeats rows. Runs until the
+    available pages are processed, then returns the sink.
     """
     known = known_results.select("url").distinct()
 
@@ -34,8 +39,12 @@ def stream_fight_results(
         if batch_id > 0:
             earlier = spark.read.parquet(sink_path).where(F.col("batch") < batch_id)
             rows = rows.join(earlier.select("url"), "url", "left_anti")
-        # A replayed batch id rewrites only its own folder, which this job made.
-        rows.write.mode("overwrite").parquet(f"{sink_path}/batch={batch_id}")
+        final = f"{sink_path}/batch={batch_id}"
+        if exists(spark, final):
+            return
+        staging = f"{sink_path}/_staging/{batch_id}-{uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(staging)
+        rename(spark, staging, final)
 
     stream = (
         spark.readStream.schema(RAW_SCHEMAS["web_pages"]).parquet(pages_path)
