@@ -216,13 +216,17 @@ def clean_rounds(fight_stats: DataFrame) -> DataFrame:
 
     Rows are hash-partitioned by (event, bout, fighter) before deduplication so
     that the roll-up to bout sides reuses the same partitioning with no
-    further exchange.
+    further exchange. Incomplete rows are dropped after deduplication: a
+    filter on the parsed values placed before it would be pushed under the
+    parsing projection and parse every cell twice.
     """
     t = _rounds_typed(fight_stats)
-    t = t.na.drop(subset=ROUND_COLUMNS)
     t = t.repartition("event", "bout", "fighter")
     key = ["event", "bout", "fighter"] + [c for c in t.columns if c.startswith("raw_")]
-    return t.dropDuplicates(key).select(*ROUND_COLUMNS)
+    complete = F.lit(True)
+    for c in ROUND_COLUMNS:
+        complete = complete & F.col(c).isNotNull()
+    return t.dropDuplicates(key).where(complete).select(*ROUND_COLUMNS)
 
 
 def fighter_weight_classes(profiles: DataFrame) -> DataFrame:

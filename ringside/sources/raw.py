@@ -98,9 +98,22 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Parsing display text is the costliest map-side work and runs before the
+    first shuffle, so a table stored as one large row group would be parsed
+    by a single task. A large table split into many files is left as read.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read raw table ``name`` stored as Parquet under ``base``, as declared."""
-    return conform(spark.read.parquet(table_path(base, name)), name)
+    return spread(conform(spark.read.parquet(table_path(base, name)), name))
 
 
 def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
