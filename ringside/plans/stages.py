@@ -51,7 +51,7 @@ class Stages:
     def rounds(self) -> DataFrame:
         return C.clean_rounds(self.raw("fight_stats"))
 
-    def _cut(self, df: DataFrame) -> DataFrame:
+    def materialized(self, df: DataFrame) -> DataFrame:
         """Write ``df`` once to the shared checkpoint folder and read it from there.
 
         Bout sides feed several branches of one plan (own and opponent side,
@@ -67,12 +67,12 @@ class Stages:
 
     @cached_property
     def totals(self) -> DataFrame:
-        return self._cut(B.bout_side_totals(self.rounds, self.results))
+        return self.materialized(B.bout_side_totals(self.rounds, self.results))
 
     @cached_property
     def bouts(self) -> DataFrame:
         """The 120-column bout-side table every history feature reads."""
-        return self._cut(B.bout_table(self.totals, self.profiles))
+        return self.materialized(B.bout_table(self.totals, self.profiles))
 
     def requests(self) -> DataFrame:
         """Upcoming matchups as cleaned (fighter, opponent, date) requests, once each."""

@@ -31,8 +31,9 @@ class StoreBuild:
 
     @cached_property
     def fighters(self) -> DataFrame:
-        return S.without_collisions(
-            S.fighters(self.profiles_with_class, self.previous.get("fighters")))
+        # Read by every other store table: checkpointed once (see Stages.materialized).
+        return self.s.materialized(S.without_collisions(
+            S.fighters(self.profiles_with_class, self.previous.get("fighters"))))
 
     @cached_property
     def fighter_stats(self) -> DataFrame:
@@ -48,7 +49,7 @@ class StoreBuild:
     @cached_property
     def fights(self) -> DataFrame:
         cand = S.fight_candidates(self.results, self.fighters)
-        return S.fights(cand, self.previous.get("fights"))
+        return self.s.materialized(S.fights(cand, self.previous.get("fights")))
 
     @cached_property
     def fight_stats(self) -> DataFrame:
