@@ -5,18 +5,20 @@ the number of columns profiled never multiplies the number of scans or
 shuffles. Counts, means, deviations and extremes are partial aggregates that
 combine map-side. The exact median ranks distinct values per column after
 collapsing repeats to (value, count) pairs, which keeps the ranked rows far
-fewer than the input for count-like measures.
+fewer than the input for count-like measures, and ranks them with a
+range-partitioned running total, so no column's values meet in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from ringside.operators.clean import MEASURES
+from ringside.operators.ordering import running_total
 
 SUMMARY_COLUMNS = ["column", "n", "mean", "stddev", "min", "max", "median"]
 QUANTILE_COLUMNS = ["weightclass", "measure", "q25", "q50", "q75"]
@@ -51,9 +53,7 @@ def summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         F.max("value").alias("max"),
     )
     counts = long.groupBy("column", "value").agg(F.count("*").alias("k"))
-    upto = Window.partitionBy("column").orderBy("value").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.select("column", "value", "k", F.sum("k").over(upto).alias("upto"))
+    ranked = running_total(counts, "column", "value", "k")
     median = (
         ranked.join(moments.select("column", "n"), "column")
         .where((F.col("upto") >= F.ceil(F.col("n") / 2)) & (F.col("upto") - F.col("k") < F.ceil(F.col("n") / 2)))
