@@ -47,12 +47,18 @@ def number(c: Column) -> Column:
 
 
 def landed_attempted(c: Column) -> tuple[Column, Column]:
-    """``x of y`` to (x, y) doubles; anything but two numeric parts gives NULLs."""
-    parts = F.split(F.trim(c), " of ")
-    ok = F.size(parts) == 2
-    x = F.get(parts, 0).try_cast("double")
-    y = F.get(parts, 1).try_cast("double")
-    return F.when(ok, x), F.when(ok, y)
+    """``x of y`` to (x, y) doubles; anything but two numeric parts gives NULLs.
+
+    Plain substring functions, not a regex split: this runs on eighteen cells
+    of every round row, the largest raw table.
+    """
+    t = F.trim(c)
+    sep = F.lit(" of ")
+    before = F.substring_index(t, " of ", 1)
+    after = F.substring_index(t, " of ", -1)
+    ok = (F.instr(t, " of ") > 0) & (
+        F.length(before) + F.length(sep) + F.length(after) == F.length(t))
+    return F.when(ok, before.try_cast("double")), F.when(ok, after.try_cast("double"))
 
 
 def round_number(c: Column) -> Column:
