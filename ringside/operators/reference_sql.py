@@ -278,39 +278,3 @@ SELECT event, bout, fighter, date,
 FROM kept WHERE date >= DATE '2016-01-01'"""
 
 INCREMENTAL_FEATURE_REFRESH_SQL = CAREER_RECORD_SQL
-
-ODDS_FLATTEN_SQL = """
-WITH b AS (
-  SELECT id, commence_time, unnest(bookmakers) AS bk, generate_subscripts(bookmakers, 1) AS book_pos
-  FROM odds_feed),
-m AS (
-  SELECT id, commence_time, bk.key AS bookmaker, book_pos,
-    unnest(bk.markets) AS mk, generate_subscripts(bk.markets, 1) AS market_pos
-  FROM b),
-o AS (
-  SELECT id, commence_time, bookmaker, book_pos, mk.key AS market, market_pos,
-    unnest(mk.outcomes) AS oc
-  FROM m)
-SELECT id, commence_time, bookmaker, CAST(book_pos AS INTEGER) AS book_pos, market,
-  CAST(market_pos AS INTEGER) AS market_pos, oc.name AS name, oc.price AS price
-FROM o"""
-
-ODDS_CONSENSUS_SQL = """
-WITH b AS (
-  SELECT id, home_team, away_team, unnest(bookmakers) AS bk,
-    generate_subscripts(bookmakers, 1) AS bpos
-  FROM odds_feed),
-fm AS (
-  SELECT id, home_team, away_team, bpos, bk.markets[1] AS mk
-  FROM b WHERE bk IS NOT NULL AND len(bk.markets) > 0 AND bk.markets[1] IS NOT NULL),
-oc AS (SELECT id, bpos, home_team, away_team, unnest(mk.outcomes) AS o FROM fm),
-per_book AS (
-  SELECT id, bpos,
-    avg(CASE WHEN o.name = home_team THEN o.price END) AS hp,
-    avg(CASE WHEN o.name = away_team THEN o.price END) AS ap
-  FROM oc GROUP BY id, bpos),
-books AS (SELECT id, count(*) AS n FROM fm GROUP BY id),
-prices AS (SELECT id, avg(hp) AS home_price, avg(ap) AS away_price FROM per_book GROUP BY id)
-SELECT f.id, f.commence_time, f.home_team, f.away_team,
-  CAST(coalesce(books.n, 0) AS INTEGER) AS n_books, prices.home_price, prices.away_price
-FROM odds_feed f LEFT JOIN books USING (id) LEFT JOIN prices USING (id)"""
