@@ -113,10 +113,10 @@ def _results_filters(t: DataFrame) -> list[tuple[str, Column]]:
     ]
 
 
-def total_time(round_: Column, time: Column, missing_clock: str = "reference") -> Column:
+def total_time(round_: Column, time: Column, missing_clock: str = "original") -> Column:
     """Seconds fought: clock plus five minutes per earlier round.
 
-    With no clock the ``reference`` reading is ``(2*round - 1) * 300``, the
+    With no clock the ``original`` reading is ``(2*round - 1) * 300``, the
     ``corrected`` one ``round * 300``.
     """
     if missing_clock == "corrected":
@@ -131,7 +131,7 @@ def results_with_scrape(
     events: DataFrame,
     divisions: dict[str, int] | None = None,
     promotion: str = PROMOTION,
-    missing_clock: str = "reference",
+    missing_clock: str = "original",
 ) -> DataFrame:
     """Typed decided results with ``scraped_at`` kept, one row per url."""
     t = _results_typed(fight_results, divisions or FEATURE_DIVISIONS, promotion)
@@ -149,7 +149,7 @@ def clean_results(
     events: DataFrame,
     divisions: dict[str, int] | None = None,
     promotion: str = PROMOTION,
-    missing_clock: str = "reference",
+    missing_clock: str = "original",
 ) -> DataFrame:
     """Typed decided bouts in the kept divisions with both names and event date."""
     return results_with_scrape(

@@ -44,9 +44,9 @@ DEFAULT_MEASURES = ("sig_str_landed", "sig_str_attempted", "td_landed", "knockdo
 # Method groups of the win-loss record by method, and their cleaned method text.
 METHOD_GROUPS = {"ko": "ko/tko", "sub": "submission", "dec": "decision"}
 # The older feature code looked the knockout method up under this spelling.
-REFERENCE_KO_METHOD = "t/ko"
+ORIGINAL_KO_METHOD = "t/ko"
 
-SEMANTICS = ("reference", "serving", "corrected")
+SEMANTICS = ("original", "serving", "corrected")
 
 
 @dataclass(frozen=True)
@@ -54,9 +54,9 @@ class FeatureSpec:
     """What the history features summarise and how.
 
     ``semantics`` picks one consistent reading of the original feature code:
-    ``reference`` keeps its numbers (knockout counts are always 0 and career
+    ``original`` keeps its numbers (knockout counts are always 0 and career
     losses by method are always 0), ``corrected`` fixes both, and ``serving``
-    is ``reference`` without the peak/valley swap for absorbed measures and
+    is ``original`` without the peak/valley swap for absorbed measures and
     with ratios taken only over positive divisors.
     """
 
@@ -115,7 +115,7 @@ def daily_history(
             empty.append(F.lit(None).cast("long").alias(seconds))
         base = base.unionByName(probes.select(e, "day", *empty))
 
-    ko_text = METHOD_GROUPS["ko"] if spec.semantics == "corrected" else REFERENCE_KO_METHOD
+    ko_text = METHOD_GROUPS["ko"] if spec.semantics == "corrected" else ORIGINAL_KO_METHOD
     methods = {**METHOD_GROUPS, "ko": ko_text}
     won, lost = F.col("outcome") == 1, F.col("outcome") == 0
     day_aggs = [F.count_if(won).alias("w"), F.count_if(lost).alias("l")]
@@ -165,7 +165,7 @@ def daily_history(
             P.safe_ratio(z("wins"), z("wins") + z("losses")).alias("win_ratio")]
     for g in methods:
         wins = z(f"{g}_wins")
-        losses = zero if spec.semantics == "reference" or spec.semantics == "serving" else z(f"{g}_losses")
+        losses = zero if spec.semantics == "original" or spec.semantics == "serving" else z(f"{g}_losses")
         out += [wins.alias(f"{g}_wins"), losses.alias(f"{g}_losses"),
                 P.safe_ratio(wins, wins + losses).alias(f"{g}_win_ratio"),
                 P.safe_ratio(losses, wins + losses).alias(f"{g}_loss_ratio"),
