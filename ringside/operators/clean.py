@@ -223,9 +223,12 @@ def clean_rounds(fight_stats: DataFrame) -> DataFrame:
     t = _rounds_typed(fight_stats)
     t = t.repartition("event", "bout", "fighter")
     key = ["event", "bout", "fighter"] + [c for c in t.columns if c.startswith("raw_")]
+    # A cleaned key is NULL exactly when its raw text is, so the key checks read
+    # the raw columns and need no second pass of the white-space clean-up.
     complete = F.lit(True)
     for c in ROUND_COLUMNS:
-        complete = complete & F.col(c).isNotNull()
+        source = f"raw_{c}" if c in ("event", "bout", "fighter") else c
+        complete = complete & F.col(source).isNotNull()
     return t.dropDuplicates(key).where(complete).select(*ROUND_COLUMNS)
 
 
