@@ -71,3 +71,26 @@ def test_csv_round_trip_keeps_quotes(spark, small_dir):
     back = read_raw_csv(spark, path, "fighter_tott")
     assert rows_of_spark(back) == rows_of_spark(raw)
     assert back.where(F.col("height").contains('"')).count() > 0
+
+
+def test_as_of_snapshot_equals_brute_force(spark, small_dir):
+    from pyspark.sql import Window
+
+    bouts = Stages(spark, small_dir).bouts
+    means = FT.career_means(bouts, H.FeatureSpec(measures=("sig_str_landed",)))
+    rows = means.join(bouts.select("event", "bout", "fighter", "age", "weight", "reach"),
+                      ["event", "bout", "fighter"])
+    # Requests on every bout day, the day after, and a day before any bout.
+    req = bouts.select("fighter", "date").unionByName(
+        bouts.select("fighter", F.date_add("date", 1).alias("date"))).unionByName(
+        bouts.select("fighter", F.lit("1990-01-01").cast("date").alias("date"))).distinct()
+    got = FT.as_of_snapshot(req, bouts, H.FeatureSpec(measures=("sig_str_landed",)))
+    r, h = req.alias("r"), rows.alias("h")
+    cand = r.join(h, (F.col("r.fighter") == F.col("h.fighter")) & (F.col("h.date") < F.col("r.date")))
+    latest = Window.partitionBy("r.fighter", "r.date").orderBy(F.desc("h.date"), F.desc("h.bout"))
+    want = cand.select(
+        F.col("r.fighter").alias("fighter"), F.col("r.date").alias("date"),
+        F.col("h.date").alias("last_bout_date"), "h.age", "h.weight", "h.reach",
+        "h.avg_sig_str_landed", F.row_number().over(latest).alias("n"),
+    ).where(F.col("n") == 1).drop("n")
+    assert rows_of_spark(got) == rows_of_spark(want)
