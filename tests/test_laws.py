@@ -94,3 +94,15 @@ def test_as_of_snapshot_equals_brute_force(spark, small_dir):
         "h.avg_sig_str_landed", F.row_number().over(latest).alias("n"),
     ).where(F.col("n") == 1).drop("n")
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_hot_fighter_career_equals_filtered_full_outputs(spark, small_dir):
+    bouts = Stages(spark, small_dir).bouts
+    spec = H.FeatureSpec(measures=("sig_str_landed",))
+    got = FT.hot_fighter_career(bouts, top=3, spec=spec)
+    full = FT.career_record(bouts, spec).join(
+        FT.career_means(bouts, spec), ["event", "bout", "fighter", "date"])
+    counts = sorted(((-r["count"], r.fighter) for r in bouts.groupBy("fighter").count().collect()))
+    top = [f for _, f in counts[:3]]
+    want = full.where(F.col("fighter").isin(top)).select(*got.columns)
+    assert rows_of_spark(got) == rows_of_spark(want)
