@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ringside.llm import (
     best_fit,
     grace_dedup,
+    identifiers,
     jaccard_forest,
     piece_bpe,
     repeats,
     shard_tree,
     sketches,
     token_files,
+    toxicity,
 )
 from ringside.llm.word_units import tokenizer_file
 from ringside.session import new_version_path
@@ -62,3 +65,17 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its class of near copies and how many documents it is similar to."""
     return jaccard_forest.similar_documents(documents(spark, folder))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents with a model trained on the labels that are not held out."""
+    docs = documents(spark, folder)
+    model = toxicity.train_on_labels(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return toxicity.toxicity_scores(docs.select("doc_id", "text"), model).select(
+        "doc_id", toxicity.held_out().alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in all documents: fixed forms, and identifiers in the same contexts."""
+    return identifiers.identifier_report(documents(spark, folder))

@@ -59,6 +59,12 @@ def _compare(table: pa.Table, sure: int, min_words: int) -> tuple[np.ndarray, ..
 
 
 def _matches(table: pa.Table, sure: int, min_words: int) -> pa.Table:
+    """Matches with the neighbours by what follows and with those by what precedes."""
+    by_left = table.sort_by([(c, "ascending") for c in ("key", "left", "right", "doc_key", "place")])
+    return pa.concat_tables([_matches_in_order(t, sure, min_words) for t in (table, by_left)])
+
+
+def _matches_in_order(table: pa.Table, sure: int, min_words: int) -> pa.Table:
     found, before, length, other = _compare(table, sure, min_words)
     hit = table.take(pa.array(found))
     return pa.table({

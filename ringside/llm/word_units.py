@@ -14,7 +14,7 @@ from array import array
 from functools import lru_cache
 
 # Unicode's White_Space property, which the split patterns call \s.
-SPACE = "\t-\r \x85\xa0  -     　"
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 UNIT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 CACHED_UNITS = 1_000_000  # about 220 MB in each Python worker
 CACHED_CHARS = 48
