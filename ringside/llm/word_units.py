@@ -13,11 +13,17 @@ import re
 from array import array
 from functools import lru_cache
 
+import numpy as np
+
 # Unicode's White_Space property, which the split patterns call \s.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 UNIT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 CACHED_UNITS = 1_000_000  # about 220 MB in each Python worker
 CACHED_CHARS = 48
+SEPARATORS = re.compile("[\x1c-\x1f]")  # white space to str.split, but not to the tokenizers
+MARK = "\x01"  # a control character that is a word, and an id, by itself
+BORDER = f" {MARK}"
+JOINED_UNITS = 256
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -25,6 +31,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _is_latin(text: str) -> bool:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 class UnitEncoder:
     """Ids of texts as little-endian unsigned 32-bit bytes, with a cache of words."""
 
@@ -33,15 +47,40 @@ class UnitEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings are ordinary text
+        self.border = self.tokenizer.encode(BORDER, add_special_tokens=False).ids
+        alone, both, space, upper = (e.ids for e in self.tokenizer.encode_batch_fast(
+            ["a", "a a", " ", "A"], add_special_tokens=False))
+        self.only_words, self.one_case = not space and both == alone * 2, upper == alone
         self.known: dict[str, bytes] = {}
 
     def _encode(self, units: list[str]) -> dict[str, bytes]:
-        found = self.tokenizer.encode_batch_fast(units, add_special_tokens=False)
-        return {u: array("I", e.ids).tobytes() for u, e in zip(units, found, strict=True)}
+        """Encode words many at a time, with a border between them that has ids of its own."""
+        apart = [u for u in units if u[0] not in " \n" or u[-1].isspace() or MARK in u]
+        together = [u for u in units if not (u[0] not in " \n" or u[-1].isspace() or MARK in u)]
+        found = self.tokenizer.encode_batch_fast(apart, add_special_tokens=False)
+        out = {u: array("I", e.ids).tobytes() for u, e in zip(apart, found, strict=True)}
+        runs = [together[i: i + JOINED_UNITS] for i in range(0, len(together), JOINED_UNITS)]
+        for run, coded in zip(runs, self.tokenizer.encode_batch_fast(
+                [BORDER.join(r) + BORDER for r in runs], add_special_tokens=False), strict=True):
+            ids = np.array(coded.ids, "<u4")
+            ends = np.flatnonzero(ids == self.border[-1]) + 1
+            data, start = ids.tobytes(), 0
+            for unit, end in zip(run, (4 * ends).tolist(), strict=True):
+                out[unit] = data[start: end - 4 * len(self.border)]
+                start = end
+        return out
+
+    def _units(self, text: str) -> list[str]:
+        """Cut a text; where white space or case change no id, words that differ in them are one."""
+        if self.one_case and _is_latin(text):
+            text = text.lower()
+        if self.only_words and not SEPARATORS.search(text):
+            return [f" {w}" for w in text.split()]
+        return UNIT.findall(text)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null counts as empty."""
-        split = [UNIT.findall(t or "") for t in texts]
+        split = [self._units(t) if t else [] for t in texts]
         new = set().union(*split) - self.known.keys()
         once: dict[str, bytes] = {}
         if new:
