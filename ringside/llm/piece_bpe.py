@@ -10,14 +10,13 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringside.llm.word_units import CACHED_CHARS, slices
+from ringside.llm.word_units import CACHED_CHARS, for_worker, slices
 
 MARK = "▁"  # stands for a space inside pieces
 UNIT = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
@@ -155,12 +154,6 @@ class PieceTable:
         return text.removeprefix(b" ").decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
-def piece_table(path: str) -> PieceTable:
-    """One table for each model file and Python worker."""
-    return PieceTable(path)
-
-
 def encode_and_decode(docs: DataFrame, model_path: str) -> DataFrame:
     """Encode every whole ``text`` and decode the ids again.
 
@@ -170,7 +163,7 @@ def encode_and_decode(docs: DataFrame, model_path: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = piece_table(model_path)
+        table = for_worker(PieceTable, model_path)
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for a, b in slices(texts):

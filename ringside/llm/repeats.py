@@ -156,7 +156,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     repeated = suffixes.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     places = suffixes.join(repeated, "key").groupBy("doc_key").agg(F.collect_set("place").alias("places"))
     order = ["key", "right", "left", "doc_key", "place"]
-    around_them = texts.join(places, "doc_key").mapInArrow(surround, SUFFIX).checkpoint()
+    around_them = texts.join(places, "doc_key").mapInArrow(surround, SUFFIX)
     compared = around_them.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         compare, f"{SPAN}, key bigint, right binary, left binary, place int").checkpoint()
     edges = compared.where("key is not null").select("key", "right", "left", "doc_key", "place", "doc_id")

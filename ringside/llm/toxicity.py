@@ -11,7 +11,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +18,14 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringside.llm.word_units import for_worker
+
 SAMPLE_ROWS = 4_500  # labelled texts that a model is trained on, at most; a third of them toxic
 SAMPLE_CHARS = 200_000  # longer texts are not trained on; all are scored whole
 DICTIONARY_WORDS = 3_000
 DEVIATIONS, RATIO = 4.0, 3.0
 THRESHOLD = 0.7
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 600_000
 CODES = np.random.default_rng(11).integers(0, (1 << 64) - 1, 1 << 16, np.uint64)
 WORD = re.compile(r"\w+")
 
@@ -151,11 +152,6 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
     return train(toxic, ordinary)
 
 
-@lru_cache(maxsize=2)
-def _windows(toxic: bytes, ordinary: bytes) -> Windows:
-    return Windows(toxic, ordinary)
-
-
 def toxicity_scores(docs: DataFrame, model: tuple[Windows, np.ndarray]) -> DataFrame:
     """All columns of ``docs`` with ``toxicity``, the probability that the text is toxic.
 
@@ -165,7 +161,7 @@ def toxicity_scores(docs: DataFrame, model: tuple[Windows, np.ndarray]) -> DataF
     (toxic, ordinary), weights = model[0].contents, model[1].tolist()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = _windows(toxic, ordinary)
+        windows = for_worker(Windows, toxic, ordinary)
         for batch in batches:
             found = [windows.evidence(t or "") for t in batch.column("_document").field("text").to_pylist()]
             scores = 1 / (1 + np.exp(-np.clip(np.array(found).reshape(-1, 2) @ weights, -30, 30)))

@@ -7,8 +7,10 @@ from collections.abc import Callable
 import numpy as np
 import xxhash
 
+from ringside.llm.word_units import for_worker
+
 BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 600_000
 
 
 class _Words(dict):
@@ -21,15 +23,13 @@ class _Words(dict):
         return found
 
 
-_WORDS = _Words()
-
-
 def hash_words(texts: list, split: Callable[[str], list[str]]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and where each text's words end."""
+    known = for_worker(_Words)
     words = [split(t or "") for t in texts]
     ends = np.cumsum([len(w) for w in words], dtype=np.int64)
     total = int(ends[-1]) if len(ends) else 0
-    return np.fromiter((_WORDS[w] for own in words for w in own), np.uint64, total), ends
+    return np.fromiter((known[w] for own in words for w in own), np.uint64, total), ends
 
 
 def mix(x: np.ndarray) -> np.ndarray:

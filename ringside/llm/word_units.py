@@ -12,13 +12,14 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 
 # Unicode's White_Space property, which the split patterns call \s.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 UNIT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-CACHED_UNITS = 1_000_000  # about 220 MB in each Python worker
+CACHED_UNITS = 900_000  # about 200 MB in each Python worker
 CACHED_CHARS = 48
 SEPARATORS = re.compile("[\x1c-\x1f]")  # white space to str.split, but not to the tokenizers
 MARK = "\x01"  # a control character that is a word, and an id, by itself
@@ -81,23 +82,30 @@ class UnitEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null counts as empty."""
         split = [self._units(t) if t else [] for t in texts]
-        new = set().union(*split) - self.known.keys()
-        once: dict[str, bytes] = {}
-        if new:
-            once = self._encode(sorted(new))
-            if len(self.known) + len(once) <= CACHED_UNITS:
-                self.known.update((u, b) for u, b in once.items() if len(u) <= CACHED_CHARS)
         known = self.known
-        return [
-            b"".join([known[u] if u in known else once[u] for u in units]) for units in split
-        ]
+        new = set(filterfalse(known.__contains__, chain.from_iterable(split)))
+        known.update(self._encode(sorted(new)))
+        out = [b"".join(map(known.__getitem__, units)) for units in split]
+        full = len(known) > CACHED_UNITS
+        for unit in new:
+            if full or len(unit) > CACHED_CHARS:
+                del known[unit]
+        return out
+
+
+@lru_cache(maxsize=1)
+def for_worker(make, *arguments):
+    """The one large helper that a Python worker keeps from task to task.
+
+    Workers outlive a stage. Asking for another helper drops the last one and
+    its cache, so a job's stages don't add up in memory.
+    """
+    return make(*arguments)
 
 
-@lru_cache(maxsize=4)
 def unit_encoder(path: str) -> UnitEncoder:
-    """One encoder for each file and Python worker, kept from task to task."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark owns the cores
-    return UnitEncoder(path)
+    return for_worker(UnitEncoder, path)
 
 
 def slices(texts: list, most: int = 2_000_000):
