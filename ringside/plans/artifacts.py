@@ -59,11 +59,13 @@ def read_meta(spark: SparkSession, folder: str) -> dict:
 
 
 def input_key(frames: Iterable[DataFrame], settings: dict | None = None) -> str:
-    """A digest of the files behind ``frames`` and of ``settings``."""
+    """A digest of the files behind ``frames``, their sizes and times, and of ``settings``."""
     h = hashlib.sha256()
     for df in frames:
         for f in sorted(df.inputFiles()):
-            h.update(f.encode())
+            fs, path = _fs(df.sparkSession, f)
+            status = fs.getFileStatus(path)
+            h.update(f"{f} {status.getLen()} {status.getModificationTime()}\n".encode())
     h.update(json.dumps(settings or {}, sort_keys=True, default=str).encode())
     return h.hexdigest()[:20]
 

@@ -111,10 +111,11 @@ def refresh(
     parsed.write.mode("errorifexists").parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
     new_index = unseen_index_entries(parsed, raw["event_details"])
-    if new_index.isEmpty():
-        return new_index, {}
     known_events = raw["event_details"].select(P.key_text(F.col("event")).alias("_k")).distinct()
     known_fighters = raw["fighter_details"].select("url").distinct()
+    new_fighters = PG.fighter_index(parsed).join(known_fighters, "url", "left_anti")
+    if new_index.isEmpty() and new_fighters.isEmpty():
+        return new_index, {}
 
     def unseen_by_event(df: DataFrame) -> DataFrame:
         return df.withColumn("_k", P.key_text(F.col("event"))).join(
@@ -124,7 +125,7 @@ def refresh(
         "fight_details": unseen_by_event(PG.event_bouts(parsed)),
         "fight_results": unseen_by_event(PG.fight_results(parsed)),
         "fight_stats": unseen_by_event(PG.round_stats(parsed).drop("url")),
-        "fighter_details": PG.fighter_index(parsed).join(known_fighters, "url", "left_anti"),
+        "fighter_details": new_fighters,
         "fighter_tott": PG.fighter_profiles(parsed).join(known_fighters, "url", "left_anti"),
         "event_details": new_index,
     }

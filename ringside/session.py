@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,28 +37,24 @@ def build_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for checkpoints and written work tables.
+    """The folder for checkpoints and written tables that driver and executors share.
 
-    It is read from ``spark.checkpoint.dir``; jobs that need to cut lineage
-    or write a new table version fail loudly when it is not configured,
-    because a machine-local folder is not visible to other executors.
+    It is read from ``spark.checkpoint.dir``, or is the folder given to
+    ``SparkContext.setCheckpointDir``. There is no default: a machine-local
+    folder is not visible to other executors. The same setting always gives
+    the same folder, so written artifacts are found again.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        jvm_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jvm_dir.isDefined():
-            path = jvm_dir.get()
-    if not path:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a shared folder"
-            )
-        # A single-machine session has no shared storage; its own scratch
-        # folder is the only place every task can see.
-        path = tempfile.mkdtemp(prefix="ringside-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir")
+    current = context._jsc.sc().getCheckpointDir()
+    if path:
+        if not current.isDefined():
+            context.setCheckpointDir(path)
+        return path.rstrip("/")
+    if not current.isDefined():
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    # Spark checkpoints into a new folder below the given one.
+    return current.get().rstrip("/").rpartition("/")[0]
 
 
 def new_version_path(spark: SparkSession, name: str) -> str:

@@ -22,7 +22,7 @@ def stream_fight_results(
     """Extract results of fight pages not seen before from a stream of stored pages.
 
     The page folder is read as a file stream; each micro-batch drops urls
-    already in the raw results or in the sink, keeps the earliest copy per url
+    already in the raw results or in the sink, keeps the earliest usable copy per url
     and appends to the sink table. Progress is checkpointed. Each batch is
     written to a staging folder and then renamed to ``batch=<id>``; a batch
     replayed after a restart finds its folder already committed and writes
@@ -33,9 +33,9 @@ def stream_fight_results(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         fights = batch.where(F.col("url").contains("/fight-details/"))
-        first = fights.groupBy("url").agg(F.min(F.struct("fetched_at", "html")).alias("m")) \
-            .select("url", "m.fetched_at", "m.html")
-        rows = PG.fight_results(PG.parsed_pages(first)).join(known, "url", "left_anti")
+        # Urls already known are dropped before their pages are parsed.
+        fresh = fights.join(known, "url", "left_anti")
+        rows = PG.fight_results(PG.parsed_pages(fresh))
         if batch_id > 0:
             earlier = spark.read.parquet(sink_path).where(F.col("batch") < batch_id)
             rows = rows.join(earlier.select("url"), "url", "left_anti")
