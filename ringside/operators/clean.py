@@ -132,11 +132,16 @@ def results_with_scrape(
     divisions: dict[str, int] | None = None,
     promotion: str = PROMOTION,
     missing_clock: str = "original",
+    every_division: bool = False,
 ) -> DataFrame:
-    """Typed decided results with ``scraped_at`` kept, one row per url."""
+    """Typed decided results with ``scraped_at`` kept, one row per url.
+
+    With ``every_division`` bouts of other divisions stay too, without a weight limit.
+    """
     t = _results_typed(fight_results, divisions or FEATURE_DIVISIONS, promotion)
-    for _, keep in _results_filters(t):
-        t = t.where(keep)
+    for reason, keep in _results_filters(t):
+        if not (every_division and reason == "division"):
+            t = t.where(keep)
     t = t.join(events, "event")
     t = t.withColumn("total_time", total_time(F.col("round"), F.col("time"), missing_clock))
     cols = ["url", "event", "bout", "outcome", "weightclass", "method", "round", "time",

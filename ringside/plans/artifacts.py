@@ -70,17 +70,18 @@ def input_key(frames: Iterable[DataFrame], settings: dict | None = None) -> str:
     return h.hexdigest()[:20]
 
 
+def finished_versions(spark: SparkSession, name: str, key: str) -> list[str]:
+    """The folders of all finished versions of artifact ``name`` with ``key``."""
+    fs, p = _fs(spark, f"{shared_dir(spark)}/artifacts/{name}/{key}")
+    if not fs.exists(p):
+        return []
+    folders = sorted(status.getPath().toString() for status in fs.listStatus(p))
+    return [folder for folder in folders if exists(spark, f"{folder}/{DONE}")]
+
+
 def finished_version(spark: SparkSession, name: str, key: str) -> str | None:
     """The folder of a finished version of artifact ``name`` with ``key``, if any."""
-    root = f"{shared_dir(spark)}/artifacts/{name}/{key}"
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return None
-    for status in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
-        folder = status.getPath().toString()
-        if exists(spark, f"{folder}/{DONE}"):
-            return folder
-    return None
+    return next(iter(finished_versions(spark, name, key)), None)
 
 
 def new_version(spark: SparkSession, name: str, key: str) -> str:

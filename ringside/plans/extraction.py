@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringside.functions import parse as P
+from ringside.plans import artifacts as A
 from ringside.session import new_version_path
 from ringside.sources import pages as PG
 from ringside.sources.raw import conform
@@ -26,6 +27,8 @@ RAW_FROM_PAGES = {
     "fighter_tott": PG.fighter_profiles,
 }
 
+ADDITIONS = "raw_additions"
+
 
 def _stamp(df: DataFrame, name: str, fetched: DataFrame | None = None) -> DataFrame:
     """Give extracted rows the raw table's declared layout with a scrape time."""
@@ -90,50 +93,51 @@ def backfill(spark: SparkSession, pages: DataFrame, out_dir: str | None = None)
     return spark.createDataFrame(rows, "table string, path string, rows long")
 
 
-def refresh(
-    spark: SparkSession,
-    pages: DataFrame,
-    raw: dict[str, DataFrame],
-    out_dir: str | None = None,
-) -> tuple[DataFrame, dict[str, str]]:
-    """Extract only unseen events and fighters and write new raw table versions.
-
-    ``raw`` holds the current six raw tables. Event pages, their bouts and
-    fight pages are kept when the event is unseen; fighter index rows and
-    profiles when the fighter url is unseen. Each raw table gets a new version
-    (old rows plus new ones); the event index is written last, after the
-    bouts, so a stop in between leaves the event unseen and the next run
-    redoes it. Returns the unseen index rows and the new version paths; when
-    nothing is unseen no table is written.
+def current_tables(spark: SparkSession, raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The raw tables with the rows that finished refreshes of this snapshot have added."""
+    added = A.finished_versions(spark, ADDITIONS, A.input_key(raw.values()))
+    tables = {name: conform(df, name) for name, df in raw.items()}
+    if added:
+        for name, df in tables.items():
+            tables[name] = df.unionByName(spark.read.parquet(*[f"{folder}/{name}" for folder in added]))
+    return tables
+
+
+def refresh(spark: SparkSession, pages: DataFrame, raw: dict[str, DataFrame]) -> DataFrame:
+    """Add unseen events and fighters to the raw tables and return the added index rows.
+
+    ``raw`` holds the six raw tables as delivered. New rows go to a folder of
+    their own, which ``current_tables`` reads with the delivered rows, so old
+    rows are never rewritten. The folder is marked finished after the last
+    table, the event index: a run that stops earlier adds nothing, and the next
+    one does its work. A run with nothing unseen writes no table. Runs must
+    follow one another. Pages of known events, bouts and profiles are not parsed.
     """
-    parsed = PG.parsed_pages(pages)
-    parsed_path = f"{out_dir or new_version_path(spark, 'refresh')}/_parsed"
-    parsed.write.mode("errorifexists").parquet(parsed_path)
-    parsed = spark.read.parquet(parsed_path)
-    new_index = unseen_index_entries(parsed, raw["event_details"])
-    known_events = raw["event_details"].select(P.key_text(F.col("event")).alias("_k")).distinct()
-    known_fighters = raw["fighter_details"].select("url").distinct()
+    now = current_tables(spark, raw)
+    known_pages = now["event_details"].select("url").union(now["fight_results"].select("url")).union(
+        now["fighter_tott"].select("url")).distinct()
+    folder = A.new_version(spark, ADDITIONS, A.input_key(raw.values()))
+    PG.parsed_pages(pages.join(known_pages, "url", "left_anti")).write.parquet(f"{folder}/_parsed")
+    parsed = spark.read.parquet(f"{folder}/_parsed")
+    new_index = unseen_index_entries(parsed, now["event_details"])
+    known_fighters = now["fighter_details"].select("url").distinct()
     new_fighters = PG.fighter_index(parsed).join(known_fighters, "url", "left_anti")
     if new_index.isEmpty() and new_fighters.isEmpty():
-        return new_index, {}
+        return new_index
+    new_events = new_index.select(P.key_text(F.col("event")).alias("_k")).distinct()
 
-    def unseen_by_event(df: DataFrame) -> DataFrame:
-        return df.withColumn("_k", P.key_text(F.col("event"))).join(
-            known_events, "_k", "left_anti").drop("_k")
+    def of_new_events(df: DataFrame) -> DataFrame:
+        return df.join(new_events, P.key_text(df["event"]) == new_events["_k"], "left_semi")
 
     additions = {
-        "fight_details": unseen_by_event(PG.event_bouts(parsed)),
-        "fight_results": unseen_by_event(PG.fight_results(parsed)),
-        "fight_stats": unseen_by_event(PG.round_stats(parsed).drop("url")),
+        "fight_details": of_new_events(PG.event_bouts(parsed)),
+        "fight_results": of_new_events(PG.fight_results(parsed)),
+        "fight_stats": of_new_events(PG.round_stats(parsed).drop("url")),
         "fighter_details": new_fighters,
         "fighter_tott": PG.fighter_profiles(parsed).join(known_fighters, "url", "left_anti"),
         "event_details": new_index,
     }
-    paths = {}
-    for name in ["fight_details", "fight_results", "fight_stats", "fighter_details",
-                 "fighter_tott", "event_details"]:
-        path = new_version_path(spark, f"raw/{name}")
-        new_rows = _stamp(additions[name], name)
-        conform(raw[name], name).unionByName(new_rows).write.mode("errorifexists").parquet(path)
-        paths[name] = path
-    return new_index, paths
+    for name, rows in additions.items():
+        _stamp(rows, name).write.parquet(f"{folder}/{name}")
+    A.mark_done(spark, folder)
+    return spark.read.parquet(f"{folder}/event_details").select(*new_index.columns)

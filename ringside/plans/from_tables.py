@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ringside.operators import bouts as B
 from ringside.operators import clean as C
 from ringside.operators import features as FT
+from ringside.operators import records as RC
 from ringside.plans.stages import Stages
 
 
@@ -90,6 +91,21 @@ def cumulative_fight_time(spark: SparkSession, base: str) -> DataFrame:
                                     s.results)
 
 
+def referee_finish_rates(spark: SparkSession, base: str) -> DataFrame:
+    s = Stages(spark, base)
+    raw = s.raw("fight_results")
+    return RC.referee_finish_rates(C.results_with_scrape(raw, s.events, every_division=True), raw)
+
+
+def title_bout_record(spark: SparkSession, base: str) -> DataFrame:
+    s = Stages(spark, base)
+    return RC.title_bout_record(s.bouts, s.results, s.raw("fight_results"))
+
+
+def rest_adjusted_form(spark: SparkSession, base: str) -> DataFrame:
+    return RC.rest_adjusted_form(Stages(spark, base).bouts)
+
+
 def hot_fighter_career(spark: SparkSession, base: str) -> DataFrame:
     return FT.hot_fighter_career(Stages(spark, base).bouts)
 
@@ -173,13 +189,26 @@ def unseen_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def refresh_raw_tables(spark: SparkSession, base: str) -> DataFrame:
-    """Run the refresh once against the given raw tables; new versions go to the shared folder."""
+    """Add what stored pages hold beyond the raw tables; a second run finds nothing new."""
     from ringside.plans import extraction as X
 
     s = Stages(spark, base)
-    raw = {n: s.raw(n) for n in X.RAW_FROM_PAGES}
-    rows, _ = X.refresh(spark, s.raw("web_pages"), raw)
-    return rows
+    return X.refresh(spark, s.raw("web_pages"), {n: s.raw(n) for n in X.RAW_FROM_PAGES})
+
+
+def scrape_gap_report(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.operators.raw_reports import scrape_gaps
+    from ringside.plans.extraction import RAW_FROM_PAGES
+
+    s = Stages(spark, base)
+    return scrape_gaps({n: s.raw(n) for n in RAW_FROM_PAGES}, s.raw("web_pages"))
+
+
+def shared_name_report(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.operators.raw_reports import shared_names
+
+    s = Stages(spark, base)
+    return shared_names(s.raw("fighter_tott"), s.results)
 
 
 def backfill_raw_tables(spark: SparkSession, base: str) -> DataFrame:
@@ -269,6 +298,14 @@ def fighter_fights_before(spark: SparkSession, base: str) -> DataFrame:
     return SQ.fighter_fights_before(req, st.fighters, st.fights)
 
 
+def earlier_fight_facts(spark: SparkSession, base: str) -> DataFrame:
+    from ringside.operators import store_queries as SQ
+
+    st = _store(spark, base)
+    req = st.s.fighter_requests().select(F.col("fighter").alias("name"), F.col("date").alias("as_of"))
+    return SQ.earlier_fight_facts(req, st.fighters, st.fights, st.fight_stats)
+
+
 def fact_averages_before(spark: SparkSession, base: str) -> DataFrame:
     from ringside.operators import store_queries as SQ
 
