@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringside.operators.clean import FAMILIES
@@ -158,9 +158,9 @@ def fight_fact_candidates(totals: DataFrame, fights_df: DataFrame, profiles: Dat
                           fighters_df: DataFrame) -> DataFrame:
     """The 23 long-format 'total' facts per fighter of each stored fight.
 
-    ``totals`` are bout sides carrying the url of their result; a side reaches
-    its fight through that url, or through the fight's (date, pair) key when
-    the same pair fought that day under another url.
+    ``totals`` are bout sides carrying the url of their result. When a pair met
+    more than once on a day, only the bout that the fight was stored from gives
+    facts, or the one with the smallest url if that bout has no statistics.
     """
     ids = fighters_df.select(F.col("name").alias("fighter"), F.col("id").alias("fighter_id"))
     opp = fighters_df.select(F.col("name").alias("opponent"), F.col("id").alias("opponent_id"))
@@ -170,8 +170,11 @@ def fight_fact_candidates(totals: DataFrame, fights_df: DataFrame, profiles: Dat
     keyed = t.select(
         "*", F.xxhash64("date", F.least("fighter_id", "opponent_id"),
                         F.greatest("fighter_id", "opponent_id")).alias("fight_id"))
-    stored = fights_df.select(F.col("id").alias("fight_id"))
-    facts = keyed.join(stored, "fight_id").select(
+    stored = fights_df.select(F.col("id").alias("fight_id"), F.col("url").alias("stored_url"))
+    bout = F.struct(~F.col("url").eqNullSafe(F.col("stored_url")), "url")
+    own = keyed.join(stored, "fight_id").withColumn(
+        "_own", bout == F.min(bout).over(Window.partitionBy("fight_id"))).where("_own")
+    facts = own.select(
         "fight_id", "fighter_id",
         F.inline(F.array(*[
             F.struct(F.lit(p).alias("property"), F.lit(m).cast("string").alias("modifier"),
@@ -221,35 +224,41 @@ def constraint_rejects(
         return df.select(F.lit(table).alias("table"), key.alias("natural_key"),
                          rule.alias("rule"), column.alias("column")).where(F.col("rule").isNotNull())
 
-    f = fighters_df.join(
-        fighters_df.groupBy("name").agg(F.count("*").alias("_n")), "name").join(
-        fighters_df.groupBy("id").agg(F.count_distinct("name").alias("_names")), "id")
+    def copies(*keys: str) -> Column:
+        """Rows with the same keys; NULL equals NULL, so no row is lost before it is judged."""
+        return F.count("*").over(Window.partitionBy(*keys))
+
+    def known(column: str, values: list[str]) -> Column:
+        return F.col(column).isNull() | F.col(column).isin(values)
+
+    def present(*columns: str) -> list[tuple[str, str, Column]]:
+        return [("not_null", c, F.col(c).isNotNull()) for c in columns]
+
+    of_id = Window.partitionBy("id")
+    f = fighters_df.withColumn("_n", copies("name")).withColumn(
+        "_one_name", F.min("name").over(of_id) == F.max("name").over(of_id))
     out = judge(f, "fighters", F.col("name"), [
-        ("enum", "weight_class", F.col("weight_class").isin(WEIGHT_CLASSES)),
-        ("not_null", "name", F.col("name").isNotNull()),
-        ("not_null", "id", F.col("id").isNotNull()),
+        ("enum", "weight_class", known("weight_class", WEIGHT_CLASSES)),
+        *present("name", "id", "date_of_birth", "weight_class"),
         ("unique", "name", F.col("_n") == 1),
-        ("unique", "id", F.col("_names") == 1),
+        ("unique", "id", F.col("_one_name")),
     ])
 
-    fs = fighter_stats_df.join(
-        fighter_stats_df.groupBy("fighter_id", "property", "type").agg(F.count("*").alias("_n")),
-        ["fighter_id", "property", "type"]).join(
+    fs = fighter_stats_df.withColumn("_n", copies("fighter_id", "property", "type")).join(
         fighter_ids, F.col("fighter_id") == F.col("_fid"), "left")
     out = out.unionByName(judge(
         fs, "fighter_stats",
         F.concat_ws("|", F.col("fighter_id").cast("string"), "property", "type"), [
-            ("enum", "property", F.col("property").isin(PROFILE_PROPERTIES)),
-            ("enum", "type", F.col("type").isin(STAT_TYPES)),
-            ("not_null", "value", F.col("value").isNotNull()),
+            ("enum", "property", known("property", list(PROFILE_PROPERTIES))),
+            ("enum", "type", known("type", STAT_TYPES)),
+            *present("fighter_id", "property", "type", "value"),
             ("unique", "fighter_id", F.col("_n") == 1),
             ("foreign_key", "fighter_id", F.col("_fid").isNotNull()),
         ]))
 
     fi = fights_df.withColumn("lo", F.least("fighter_id", "opponent_id")) \
         .withColumn("hi", F.greatest("fighter_id", "opponent_id"))
-    fi = fi.join(fi.groupBy("date", "lo", "hi").agg(F.count("*").alias("_n")),
-                 ["date", "lo", "hi"])
+    fi = fi.withColumn("_n", copies("date", "lo", "hi"))
     for c in ("fighter_id", "opponent_id", "winner_id"):
         fi = fi.join(fighter_ids.withColumnRenamed("_fid", f"_{c}"),
                      F.col(c) == F.col(f"_{c}"), "left")
@@ -257,10 +266,8 @@ def constraint_rejects(
         fi, "fights",
         F.concat_ws("|", F.col("date").cast("string"), F.col("lo").cast("string"),
                     F.col("hi").cast("string")), [
-            ("enum", "method", F.col("method").isin(METHODS)),
-            ("not_null", "date", F.col("date").isNotNull()),
-            ("not_null", "method", F.col("method").isNotNull()),
-            ("not_null", "duration", F.col("duration").isNotNull()),
+            ("enum", "method", known("method", METHODS)),
+            *present("date", "method", "duration", "fighter_id", "opponent_id", "winner_id"),
             ("unique", "date", F.col("_n") == 1),
             ("foreign_key", "fighter_id", F.col("_fighter_id").isNotNull()),
             ("foreign_key", "opponent_id", F.col("_opponent_id").isNotNull()),
@@ -268,17 +275,16 @@ def constraint_rejects(
         ]))
 
     st = fight_stats_df.withColumn("_mk", modifier_key(F.col("modifier")))
-    st = st.join(st.groupBy(*FACT_KEYS).agg(F.count("*").alias("_n")), FACT_KEYS) \
+    st = st.withColumn("_n", copies(*FACT_KEYS)) \
         .join(fighter_ids, F.col("fighter_id") == F.col("_fid"), "left") \
         .join(fight_ids, F.col("fight_id") == F.col("_fight"), "left")
     out = out.unionByName(judge(
         st, "fight_stats",
         F.concat_ws("|", F.col("fight_id").cast("string"), F.col("fighter_id").cast("string"),
                     "property", F.coalesce("modifier", F.lit("")), "type"), [
-            ("enum", "modifier", F.col("modifier").isNull() | F.col("modifier").isin(MODIFIERS)),
-            ("enum", "type", F.col("type").isin(STAT_TYPES)),
-            ("not_null", "value", F.col("value").isNotNull()),
-            ("not_null", "property", F.col("property").isNotNull()),
+            ("enum", "modifier", known("modifier", MODIFIERS)),
+            ("enum", "type", known("type", STAT_TYPES)),
+            *present("fight_id", "fighter_id", "property", "type", "value"),
             ("unique", "property", F.col("_n") == 1),
             ("foreign_key", "fighter_id", F.col("_fid").isNotNull()),
             ("foreign_key", "fight_id", F.col("_fight").isNotNull()),

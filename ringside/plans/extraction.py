@@ -28,13 +28,12 @@ RAW_FROM_PAGES = {
 }
 
 ADDITIONS = "raw_additions"
+INDEX_COLUMNS = ["event", "url", "date", "location"]
 
 
-def _stamp(df: DataFrame, name: str, fetched: DataFrame | None = None) -> DataFrame:
-    """Give extracted rows the raw table's declared layout with a scrape time."""
-    if "scraped_at" not in df.columns:
-        df = df.withColumn("scraped_at", F.current_timestamp())
-    return conform(df, name)
+def _stamp(df: DataFrame, name: str) -> DataFrame:
+    """Give extracted rows the raw table's layout; they were scraped when their page was fetched."""
+    return conform(df.withColumnRenamed("fetched_at", "scraped_at"), name)
 
 
 def unseen_events(index_rows: DataFrame, event_details: DataFrame,
@@ -67,8 +66,8 @@ def unseen_index_entries(parsed: DataFrame, event_details: DataFrame) -> DataFra
     known = event_details.select(P.key_text(F.col("event")).alias("_k")).distinct()
     fresh = idx.withColumn("_k", P.key_text(F.col("event"))).join(known, "_k", "left_anti")
     first = fresh.groupBy("url").agg(
-        F.min(F.struct("page_url", "event", "date", "location")).alias("m"))
-    return first.select("m.event", "url", "m.date", "m.location")
+        F.min(F.struct("page_url", "event", "date", "location", "fetched_at")).alias("m"))
+    return first.select("m.event", "url", "m.date", "m.location", "m.fetched_at")
 
 
 def backfill(spark: SparkSession, pages: DataFrame, out_dir: str | None = None) -> DataFrame:
@@ -123,7 +122,7 @@ def refresh(spark: SparkSession, pages: DataFrame, raw: dict[str, DataFrame]) ->
     known_fighters = now["fighter_details"].select("url").distinct()
     new_fighters = PG.fighter_index(parsed).join(known_fighters, "url", "left_anti")
     if new_index.isEmpty() and new_fighters.isEmpty():
-        return new_index
+        return new_index.select(*INDEX_COLUMNS)
     new_events = new_index.select(P.key_text(F.col("event")).alias("_k")).distinct()
 
     def of_new_events(df: DataFrame) -> DataFrame:
@@ -140,4 +139,4 @@ def refresh(spark: SparkSession, pages: DataFrame, raw: dict[str, DataFrame]) ->
     for name, rows in additions.items():
         _stamp(rows, name).write.parquet(f"{folder}/{name}")
     A.mark_done(spark, folder)
-    return spark.read.parquet(f"{folder}/event_details").select(*new_index.columns)
+    return spark.read.parquet(f"{folder}/event_details").select(*INDEX_COLUMNS)

@@ -133,37 +133,37 @@ def _parsed(spark: SparkSession, base: str) -> DataFrame:
 def extract_event_index(spark: SparkSession, base: str) -> DataFrame:
     from ringside.sources import pages as PG
 
-    return PG.event_index(_parsed(spark, base))
+    return PG.event_index(_parsed(spark, base)).drop("fetched_at")
 
 
 def extract_event_bouts(spark: SparkSession, base: str) -> DataFrame:
     from ringside.sources import pages as PG
 
-    return PG.event_bouts(_parsed(spark, base))
+    return PG.event_bouts(_parsed(spark, base)).drop("fetched_at")
 
 
 def extract_fight_results(spark: SparkSession, base: str) -> DataFrame:
     from ringside.sources import pages as PG
 
-    return PG.fight_results(_parsed(spark, base))
+    return PG.fight_results(_parsed(spark, base)).drop("fetched_at")
 
 
 def extract_round_stats(spark: SparkSession, base: str) -> DataFrame:
     from ringside.sources import pages as PG
 
-    return PG.round_stats(_parsed(spark, base))
+    return PG.round_stats(_parsed(spark, base)).drop("fetched_at")
 
 
 def extract_fighter_index(spark: SparkSession, base: str) -> DataFrame:
     from ringside.sources import pages as PG
 
-    return PG.fighter_index(_parsed(spark, base))
+    return PG.fighter_index(_parsed(spark, base)).drop("fetched_at")
 
 
 def extract_fighter_profiles(spark: SparkSession, base: str) -> DataFrame:
     from ringside.sources import pages as PG
 
-    return PG.fighter_profiles(_parsed(spark, base))
+    return PG.fighter_profiles(_parsed(spark, base)).drop("fetched_at")
 
 
 def quarantine_bad_pages(spark: SparkSession, base: str) -> DataFrame:

@@ -66,7 +66,7 @@ class StoreBuild:
 
 
 def valid_rows(build: StoreBuild, rejects: DataFrame) -> dict[str, DataFrame]:
-    """The store tables without rows named in ``rejects``."""
+    """The store tables without rows named in ``rejects`` and without rows that refer to those."""
     keys = {
         "fighters": F.col("name"),
         "fighter_stats": F.concat_ws("|", F.col("fighter_id").cast("string"), "property", "type"),
@@ -80,7 +80,16 @@ def valid_rows(build: StoreBuild, rejects: DataFrame) -> dict[str, DataFrame]:
     out = {}
     for name, df in build.tables().items():
         bad = rejects.where(F.col("table") == name).select(F.col("natural_key").alias("_k"))
-        out[name] = df.withColumn("_k", keys[name]).join(bad, "_k", "left_anti").drop("_k")
+        out[name] = df.withColumn("_key", keys[name]).join(
+            bad, F.col("_key").eqNullSafe(F.col("_k")), "left_anti").drop("_key")
+    fighters, fights = out["fighters"].select("id"), out["fights"]
+    for side in ("fighter_id", "opponent_id"):
+        fights = fights.join(fighters.withColumnRenamed("id", side), side, "left_semi")
+    out["fights"] = fights.select(*out["fights"].columns)
+    out["fighter_stats"] = out["fighter_stats"].join(
+        fighters.withColumnRenamed("id", "fighter_id"), "fighter_id", "left_semi")
+    out["fight_stats"] = out["fight_stats"].join(
+        fights.select(F.col("id").alias("fight_id")), "fight_id", "left_semi")
     return out
 
 

@@ -96,7 +96,7 @@ def test_second_refresh_adds_nothing(spark, small_dir):
     stages = Stages(spark, small_dir)
     pages, raw = stages.raw("web_pages"), {n: stages.raw(n) for n in X.RAW_FROM_PAGES}
     listed = X.unseen_index_entries(X.PG.parsed_pages(pages), raw["event_details"])
-    want = sorted(tuple(r) for r in listed.collect())
+    want = sorted(tuple(r) for r in listed.select(*X.INDEX_COLUMNS).collect())
     before = {n: df.count() for n, df in raw.items()}
     first = X.refresh(spark, pages, raw)
     assert want and sorted(tuple(r) for r in first.collect()) == want
