@@ -1,9 +1,10 @@
-"""Find passages that several documents share, with a sparse suffix array over words.
+"""Find passages that several documents share, with a suffix array over words.
 
-Suffixes are kept only where a text's content selects them: at the smallest hash
-of an eight-word run in every window. Equal passages select equal places. The
-kept suffixes are sorted, neighbours are compared, and matches are extended to
-the left and right.
+First, suffixes are kept only where a text's content selects them: at the
+smallest hash of an eight-word run in every window. Equal passages select equal
+places, so only around places whose next words occur in two documents can a
+passage begin. All suffixes there are sorted by their first words, as many as a
+passage needs, and documents that meet in the order share a passage.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringside.llm.word_hashes import hash_words, run_hashes
@@ -21,8 +23,9 @@ from ringside.session import shared_dir
 
 MIN_WORDS = 50
 RUN = 8
-SPAN = "doc_key bigint, doc_id bigint, first_word int, n_words int, other_id bigint"
-SUFFIX = "key bigint, right binary, left binary, doc_key bigint, place int, doc_id bigint"
+SUFFIX = "start bigint, doc_key bigint, doc_id bigint, place int"
+PLACES = "start bigint, doc_key bigint, doc_id bigint, other_id bigint, places array<int>"
+PASSAGE = "doc_id bigint, first_word int, n_words int, other_id bigint"
 
 
 def suffix_places(hashes: np.ndarray, ends: np.ndarray, window: int) -> np.ndarray:
@@ -35,42 +38,48 @@ def suffix_places(hashes: np.ndarray, ends: np.ndarray, window: int) -> np.ndarr
     return np.unique(least[np.arange(len(least)) + window + RUN - 1 <= ends[text]])
 
 
-def _compare(table: pa.Table, sure: int, min_words: int) -> tuple[np.ndarray, ...]:
-    """For each sorted suffix the longest match with its neighbours from other documents."""
-    n = len(table)
-    key, doc = table["key"].to_numpy(), table["doc_key"].to_numpy()
-    sides = [np.frombuffer(b"".join(table[c].to_pylist()), np.uint32).reshape(n, -1) for c in ("right", "left")]
-    border = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1], True])
-    run = np.repeat(np.arange(len(border) - 1), np.diff(border))
-    best, start, length, other = np.zeros(n, np.int64), np.zeros(n, np.int64), np.zeros(n, np.int64), np.zeros(n, np.int64)
-    for near in (border[run] - 1, border[run + 1]):  # the nearest row of another document on either side
-        own = np.flatnonzero((near >= 0) & (near < n))
-        own = own[key[own] == key[near[own]]]
-        ext = []
-        for side in sides:
-            same = (side[own] == side[near[own]]) & (side[own] != 0)
-            ext.append(np.where(same.all(axis=1), side.shape[1], same.argmin(axis=1)))
-        total = sure + ext[0] + ext[1]
-        won = (total >= min_words) & (total > best[own])
-        best[own[won]], start[own[won]], length[own[won]] = total[won], ext[1][won], total[won]
-        other[own[won]] = near[own[won]]
-    found = np.flatnonzero(best)
-    return found, start[found], length[found], other[found]
-
-
-def _matches(table: pa.Table, sure: int, min_words: int) -> pa.Table:
-    """Matches with the neighbours by what follows and with those by what precedes."""
-    by_left = table.sort_by([(c, "ascending") for c in ("key", "left", "right", "doc_key", "place")])
-    return pa.concat_tables([_matches_in_order(t, sure, min_words) for t in (table, by_left)])
-
-
-def _matches_in_order(table: pa.Table, sure: int, min_words: int) -> pa.Table:
-    found, before, length, other = _compare(table, sure, min_words)
-    hit = table.take(pa.array(found))
-    return pa.table({
-        "doc_key": hit["doc_key"], "doc_id": hit["doc_id"],
-        "first_word": pa.array((hit["place"].to_numpy() - before).astype(np.int32)),
-        "n_words": pa.array(length.astype(np.int32)), "other_id": table["doc_id"].take(pa.array(other))})
+def _compare(table: pa.Table) -> list[pa.Table]:
+    """Places of each document whose suffix begins as another document's, from one range of the order.
+
+    The first and last beginning may go on in other ranges; their places carry
+    the beginning and no other document yet.
+    """
+    start, doc = table["start"].to_numpy(), table["doc_key"].to_numpy()
+    order = np.lexsort((doc, start))
+    start, doc = start[order], doc[order]
+    border = np.flatnonzero(np.r_[True, start[1:] != start[:-1], True])
+    size = np.diff(border)
+    low, high = np.repeat(border[:-1], size), np.repeat(border[1:] - 1, size)
+    open_ended = (low == 0) | (high == len(doc) - 1)
+    found = []
+    for rows in (np.flatnonzero(open_ended), np.flatnonzero(~open_ended & (doc[low] != doc[high]))):
+        own, ends = table.take(pa.array(order[rows])), open_ended[rows]
+        other = np.where(doc[rows] == doc[low[rows]], high[rows], low[rows])
+        found.append(pa.table({
+            "start": pa.array(start[rows], mask=~ends), "doc_key": own["doc_key"], "doc_id": own["doc_id"],
+            "other_id": table["doc_id"].take(pa.array(order[other], mask=ends)), "place": own["place"],
+        }).group_by(["start", "doc_key", "doc_id", "other_id"]).aggregate([("place", "list")]).select(
+            ["start", "doc_key", "doc_id", "other_id", "place_list"]).rename_columns(
+            ["start", "doc_key", "doc_id", "other_id", "places"]))
+    return found
+
+
+def _join_places(batch: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
+    """One row per passage: what overlapping repeats of ``min_words`` words cover in a document."""
+    runs = batch.column("runs")
+    places, others = (pc.list_flatten(runs).field(i) for i in (0, 1))
+    run = pc.list_parent_indices(places)
+    text = pc.list_parent_indices(runs).take(run).to_numpy()
+    place = pc.list_flatten(places).to_numpy()
+    order = np.lexsort((place, text))
+    text, place = text[order], place[order]
+    first = np.r_[True, (text[1:] != text[:-1]) | (place[1:] >= place[:-1] + min_words)]
+    least = pa.table({"passage": np.cumsum(first), "other": others.take(run).take(pa.array(order))}).group_by(
+        "passage").aggregate([("other", "min")]).sort_by("passage")["other_min"].combine_chunks()
+    at = np.flatnonzero(first)
+    return pa.record_batch({
+        "doc_id": batch.column("doc_id").take(pa.array(text[at])), "first_word": pa.array(place[at]),
+        "n_words": pa.array(place[np.r_[at[1:], len(place)] - 1] + np.int32(min_words) - place[at]), "other_id": least})
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -81,15 +90,15 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     are one passage. Texts that are null, empty or shorter have none, and a
     passage repeated only inside one document does not count.
 
-    First only hashes of the suffixes' beginnings are counted. Texts are then
-    read again for suffixes whose beginning occurs twice, with the words around
-    it. These are sorted over all tasks, also within a frequent passage; what
-    lies at the edge of a task's range is compared in a second, small pass.
+    First only hashes of the selected suffixes' beginnings are counted. Texts
+    are then read again for all suffixes near a beginning that two documents
+    have. These are sorted over all tasks, also within a frequent passage; a
+    beginning at the edge of a task's range is settled over all ranges, so the
+    result does not depend on their number.
     """
     shared_dir(docs.sparkSession)
     window = min_words // 2 + 1
     sure = min_words - window + 1  # words after a suffix's start that any repeat shares
-    around = window - 1
 
     key: Column = F.xxhash64("doc_id", "text")
     texts = docs.select(key.alias("doc_key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -115,61 +124,47 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             for a, b in slices(said):
                 hashes, ends = hash_words(said[a:b], str.split)
                 places = batch.column("places").slice(a, b - a).to_pylist()
-                text = np.repeat(np.arange(b - a), [len(p) for p in places])
-                starts = np.r_[0, ends[:-1]][text]
-                local = np.concatenate([np.array(p, np.int64) for p in places])
-                at = local + starts
-                words = np.r_[hashes.astype(np.uint32) | np.uint32(1), np.uint32(0)]
-                step = np.arange(around)
-                right, left = at[:, None] + sure + step, at[:, None] - 1 - step
-                right = words[np.where(right < ends[text][:, None], right, -1)]
-                left = words[np.where(left >= starts[:, None], left, -1)]
+                starts = np.r_[0, ends[:-1]]
+                first = np.repeat(starts, [len(p) for p in places])
+                at = np.concatenate([np.array(p, np.int64) for p in places]) + first
+                # A passage that selects a place begins less than a window before it.
+                near = np.zeros(len(hashes) + 1, np.int64)
+                np.add.at(near, np.maximum(at - window + 1, first), 1)
+                np.add.at(near, at + 1, -1)
+                begin = np.flatnonzero(np.cumsum(near) > 0)
+                text = np.searchsorted(ends, begin, side="right")
+                fits = begin + min_words <= ends[text]
+                begin, text = begin[fits], text[fits]
                 pick = pa.array(text + a)
-                yield pa.record_batch([
-                    pa.array(run_hashes(hashes, sure)[at].view(np.int64)),
-                    pa.array([r.tobytes() for r in right], pa.binary()), pa.array([r.tobytes() for r in left], pa.binary()),
-                    batch.column("doc_key").take(pick), pa.array(local.astype(np.int32)),
-                    batch.column("doc_id").take(pick)], names=["key", "right", "left", "doc_key", "place", "doc_id"])
+                yield pa.record_batch({
+                    "start": pa.array(run_hashes(hashes, min_words)[begin].view(np.int64) if len(begin) else [], pa.int64()),
+                    "doc_key": batch.column("doc_key").take(pick), "doc_id": batch.column("doc_id").take(pick),
+                    "place": pa.array((begin - starts[text]).astype(np.int32))})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = list(batches)
-        if not sum(map(len, rows)):
-            return
-        table = pa.Table.from_batches(rows)
-        doc = table["doc_key"].to_numpy()
-        # The first and last document's rows, each with one row beyond, may match other ranges.
-        head = int(np.argmax(doc != doc[0])) + 1 if (doc != doc[0]).any() else len(doc)
-        tail = len(doc) - int(np.argmax(doc[::-1] != doc[-1])) - 1 if (doc != doc[-1]).any() else 0
-        edge = table.take(pa.array(np.unique(np.r_[np.arange(head), np.arange(tail, len(doc))])))
-        hits = _matches(table, sure, min_words)
-        for part in (hits, edge):
-            columns = {f.name: part[f.name] if f.name in part.column_names else pa.nulls(len(part), f.type)
-                       for f in [*hits.schema, *(f for f in edge.schema if f.name not in hits.column_names)]}
-            yield from pa.table(columns).to_batches()
-
-    def compare_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = list(batches)
         if sum(map(len, rows)):
-            yield from _matches(pa.Table.from_batches(rows), sure, min_words).to_batches()
+            for part in _compare(pa.Table.from_batches(rows)):
+                yield from part.to_batches()
+
+    def join_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_join_places(batch, min_words) for batch in batches if len(batch))
 
     suffixes = texts.select("doc_key", "text").mapInArrow(select, "doc_key bigint, place int, key bigint").checkpoint()
-    repeated = suffixes.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    repeated = suffixes.groupBy("key").agg(F.min("doc_key").alias("low"), F.max("doc_key").alias("high")).where(
+        "low != high").select("key")
     places = suffixes.join(repeated, "key").groupBy("doc_key").agg(F.collect_set("place").alias("places"))
-    order = ["key", "right", "left", "doc_key", "place"]
-    around_them = texts.join(places, "doc_key").mapInArrow(surround, SUFFIX)
-    compared = around_them.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        compare, f"{SPAN}, key bigint, right binary, left binary, place int").checkpoint()
-    edges = compared.where("key is not null").select("key", "right", "left", "doc_key", "place", "doc_id")
-    spans = compared.where("key is null").select("doc_key", "doc_id", "first_word", "n_words", "other_id").union(
-        edges.repartition(1).sortWithinPartitions(*order).mapInArrow(compare_edges, SPAN))
-
-    # Overlapping matches of a document become one passage.
-    by_place = Window.partitionBy("doc_key").orderBy("first_word", "n_words")
-    end = F.col("first_word") + F.col("n_words")
-    return spans.distinct().withColumn("reach", F.max(end).over(
-        by_place.rowsBetween(Window.unboundedPreceding, -1))).withColumn(
-        "passage", F.sum(F.when(F.col("first_word") < F.col("reach"), 0).otherwise(1)).over(by_place)).groupBy(
-        "doc_key", "passage").agg(
-        F.first("doc_id").alias("doc_id"), F.min("first_word").alias("first_word"),
-        (F.max(end) - F.min("first_word")).alias("n_words"), F.min("other_id").alias("other_id")).select(
-        "doc_id", "first_word", "n_words", "other_id")
+    compared = texts.join(places, "doc_key").mapInArrow(surround, SUFFIX).repartitionByRange("start", "doc_key").mapInArrow(
+        compare, PLACES).checkpoint()
+
+    # At most two beginnings of each range are open, so their table is small.
+    document = F.struct("doc_key", "doc_id")
+    edges = compared.where("start is not null").drop("other_id")
+    shared = edges.groupBy("start").agg(F.min(document).alias("low"), F.max(document).alias("high")).where(
+        "low.doc_key != high.doc_key")
+    settled = edges.join(F.broadcast(shared), "start").withColumn("other_id", F.when(
+        F.col("doc_key") == F.col("low.doc_key"), F.col("high.doc_id")).otherwise(F.col("low.doc_id")))
+    columns = ["doc_key", "doc_id", "places", "other_id"]
+    return compared.where("start is null").select(columns).union(settled.select(columns)).groupBy("doc_key").agg(
+        F.first("doc_id").alias("doc_id"), F.collect_list(F.struct("places", "other_id")).alias("runs")).mapInArrow(
+        join_places, PASSAGE)

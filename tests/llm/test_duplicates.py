@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from ringside.llm.grace_dedup import distinct_documents, duplicate_groups
 from ringside.llm.jaccard_forest import prefix_length, similar_documents
 from ringside.llm.repeats import repeated_passages
+from tests.llm.conftest import KINDS, prose
 
 
 def test_largest_id_of_equal_texts_stays(docs, no_docs, rows):
@@ -48,3 +49,27 @@ def test_only_passages_of_several_documents_are_found(docs, no_docs):
     found = {(r.doc_id, r.first_word, r.n_words) for r in repeated_passages(docs).collect()}
     assert found == {(1, 0, 200), (2, 0, 200), (3, 0, 100), (3, 101, 99), (8, 40, 60), (9, 10, 60)}
     assert repeated_passages(no_docs).count() == 0
+
+
+def test_passages_around_a_frequent_block_are_found_in_many_partitions(spark):
+    # Made-up texts: one block in all of them; some share a few words before it, after it or on both sides.
+    block = prose(20, 45)
+    texts = [f"{prose(1000 + i, 20)} {prose(3000 + i % 97, 3 + i % 97 % 9)} {block} {prose(5000 + i % 89, i % 7)} {prose(7000 + i, 20)}"
+             for i in range(400)]
+    holders, expected = defaultdict(set), set()
+    words = [t.split() for t in texts]
+    for i, own in enumerate(words):
+        for j in range(len(own) - 49):
+            holders[tuple(own[j: j + 50])].add(i)
+    for i, own in enumerate(words):
+        expected |= {(i, w) for j in range(len(own) - 49) if len(holders[tuple(own[j: j + 50])]) > 1 for w in range(j, j + 50)}
+    docs = spark.createDataFrame([(i, t, "en", None, len(t)) for i, t in enumerate(texts)], KINDS)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        for key, value in zip(before, ("40", "false"), strict=True):
+            spark.conf.set(key, value)
+        found = repeated_passages(docs).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert expected and {(r.doc_id, w) for r in found for w in range(r.first_word, r.first_word + r.n_words)} == expected
