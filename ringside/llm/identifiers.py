@@ -105,11 +105,13 @@ def find_identifiers(docs: DataFrame, rounds: int = ROUNDS, min_seeds: int = MIN
     """One row per input row: doc_id, digest (hash of the text), base and found spans.
 
     ``base`` holds the spans of a fixed form and ``found`` those that contexts
-    add, both as arrays of kind, start and end. In each round a pattern's
-    confidence for a kind is the share of the distinct values in it that are
-    known to be of that kind; it needs ``min_seeds`` of them. A value's score is
-    the chance that not all its patterns err; it becomes known at
-    ``confidence``. Null and empty texts have no spans.
+    add, both as arrays of kind, start and end. In each round a pattern's trust
+    for a kind is the share of the distinct values in it that are known to be of
+    that kind; it needs ``min_seeds`` of them and ``confidence``. A context
+    counts with its best pattern, since all come from the same words. A value's
+    score is the mean over all its contexts, those without trust included; it
+    becomes known at ``confidence``. Only its mentions in trusted contexts are
+    found. Null and empty texts have no spans.
 
     Only tokens with digits and their contexts are shuffled, and values are
     counted before patterns meet them, so frequent words cost a count each.
@@ -121,22 +123,28 @@ def find_identifiers(docs: DataFrame, rounds: int = ROUNDS, min_seeds: int = MIN
                        _mentions(text).alias("mentions")).checkpoint()
     mention = read.select("row", "base", F.explode("mentions").alias("m")).select(
         "row", "m.*", F.filter("base", lambda b: (b["start"] < F.col("m.end")) & (b["end"] > F.col("m.start"))).alias("hit"))
-    mention = mention.select("row", "start", "end", "value", "patterns", F.get("hit", F.lit(0))["kind"].alias("kind"))
-    graph = mention.select("value", F.explode("patterns").alias("pattern")).distinct().checkpoint()
-    sizes = graph.groupBy("pattern").agg(F.count("*").alias("values"))
+    mention = mention.select("row", "start", "end", "value", "patterns", F.get("hit", F.lit(0))["kind"].alias("kind"),
+                             F.xxhash64("value", "patterns").alias("context"))
+    graph = mention.select("context", "value", F.explode("patterns").alias("pattern")).distinct().checkpoint()
+    pairs = graph.select("value", "pattern").distinct()
+    sizes = pairs.groupBy("pattern").agg(F.count("*").alias("values"))
+    contexts = graph.select("value", "context").distinct().groupBy("value").agg(F.count("*").alias("contexts"))
     known = mention.where("kind is not null").select("value", "kind").distinct().withColumn("score", F.lit(1.0))
+    trusted = graph.select("context", "value", F.lit(0).alias("kind"), F.lit(0.0).alias("trust")).limit(0)
     for _ in range(rounds):
-        patterns = graph.join(known, "value").groupBy("pattern", "kind").agg(
+        patterns = pairs.join(known, "value").groupBy("pattern", "kind").agg(
             F.sum("score").alias("sure"), F.count("*").alias("seeds")).where(F.col("seeds") >= min_seeds).join(
             sizes, "pattern").select("pattern", "kind", (F.col("sure") / F.col("values")).alias("trust")).where(
-            F.col("trust") >= confidence / 2)
-        scored = graph.join(patterns, "pattern").groupBy("value", "kind").agg(
-            (1 - F.exp(F.sum(F.log(F.greatest(1 - F.col("trust"), F.lit(1e-9)))))).alias("score")).where(
-            F.col("score") >= confidence)
+            F.col("trust") >= confidence)
+        trusted = graph.join(patterns, "pattern").groupBy("context", "value", "kind").agg(
+            F.max("trust").alias("trust")).checkpoint()
+        scored = trusted.groupBy("value", "kind").agg(F.sum("trust").alias("sum")).join(contexts, "value").select(
+            "value", "kind", (F.col("sum") / F.col("contexts")).alias("score")).where(F.col("score") >= confidence)
         known = known.union(scored).groupBy("value", "kind").agg(F.max("score").alias("score")).checkpoint()
-    best = known.groupBy("value").agg(F.max(F.struct("score", (-F.col("kind")).alias("k"))).alias("b")).select(
-        "value", (-F.col("b.k")).alias("found_kind"))
-    found = mention.where("kind is null").join(best, "value").groupBy("row").agg(F.sort_array(F.collect_list(
+    best = trusted.join(known, ["value", "kind"]).groupBy("context").agg(
+        F.max(F.struct("score", (-F.col("kind")).alias("k"))).alias("b")).select(
+        "context", (-F.col("b.k")).alias("found_kind"))
+    found = mention.where("kind is null").join(best, "context").groupBy("row").agg(F.sort_array(F.collect_list(
         F.struct(F.col("found_kind").alias("kind"), "start", "end"))).alias("found"))
     return read.select("row", "doc_id", "digest", "base").join(found, "row", "left").select(
         "doc_id", "digest", "base", F.coalesce("found", F.array().cast("array<struct<kind:int,start:int,end:int>>")).alias("found"))

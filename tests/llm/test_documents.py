@@ -70,6 +70,15 @@ def test_contexts_find_new_identifiers(spark):
     assert [s.start for s in found[5]] == [26] and not found[0]
 
 
+def test_an_ordinary_number_in_many_contexts_is_not_found(spark):
+    # Made-up numbers: 20240 stands once where card numbers stand, and in eight other contexts.
+    cards = ["4111111111111111", "5500005555555559", "340000000000009", "6011000000000004", "30000000000004", "20240"]
+    texts = [f"please charge member card {c} before friday" for c in cards]
+    texts += [f"{prose(40 + i, 5)} 20240 {prose(60 + i, 5)}" for i in range(8)]
+    rows = [(i, t, "en", None, 0) for i, t in enumerate(texts)]
+    assert not any(r.found for r in find_identifiers(spark.createDataFrame(rows, KINDS)).collect())
+
+
 def test_toxic_texts_are_told_apart(spark, docs, no_docs, rows):
     insults = ["vrelk", "zoggish", "quaddle"]  # made up for the test
     made = [(i, prose(100 + i, 60) + (f" {insults[i % 3]} {prose(i, 5)} {insults[i % 2]}" if i % 2 else ""), "en", None, 0)
