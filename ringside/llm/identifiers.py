@@ -85,19 +85,25 @@ def fixed_forms(text: Column) -> Column:
     return F.concat(*map(named, range(len(KINDS))))
 
 
-def _mentions(text: Column) -> Column:
-    """Tokens with a digit, each with the words around it that may become patterns."""
-    spans = _spans(text, TOKEN)
+def _mentions(text: Column, base: Column) -> Column:
+    """Spans of a fixed form and other tokens with a digit, with the words around them that may become patterns."""
+    whole = F.transform(base, lambda b: F.struct(
+        b["start"].alias("start"), b["end"].alias("end"),
+        F.substring(text, b["start"] + 1, b["end"] - b["start"]).alias("value"), b["kind"].alias("kind")))
+    tokens = F.transform(
+        F.filter(_spans(text, TOKEN), lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"]))),
+        lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
+                           F.lit(None).cast("int").alias("kind")))
 
     def around(s: Column) -> Column:
         before = F.regexp_extract(F.lower(F.substring(text, F.greatest(s["start"] - 59, F.lit(1)), F.least(s["start"], F.lit(60)))),
                                   r"(\S+)\s+(\S+)\s*\S?$", 0)
         after = F.regexp_extract(F.lower(F.substring(text, s["end"] + 1, F.lit(40))), r"^\S?\s*(\S+)", 0)
-        return F.struct(s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), F.array(
+        return F.struct(s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), s["kind"].alias("kind"), F.array(
             F.concat(F.lit("before "), F.trim(before)), F.concat(F.lit("after "), F.trim(after)),
             F.concat(F.lit("near "), F.regexp_extract(before, r"(\S+)\s*\S?$", 0), F.lit(" "), F.trim(after))).alias("patterns"))
 
-    return F.when(text.rlike("[0-9]"), F.transform(F.filter(spans, lambda s: F.length(s["value"]) >= 5), around))
+    return F.when((F.size(base) > 0) | text.rlike("[0-9]"), F.transform(F.concat(whole, tokens), around))
 
 
 def find_identifiers(docs: DataFrame, rounds: int = ROUNDS, min_seeds: int = MIN_SEEDS,
@@ -113,18 +119,16 @@ def find_identifiers(docs: DataFrame, rounds: int = ROUNDS, min_seeds: int = MIN
     becomes known at ``confidence``. Only its mentions in trusted contexts are
     found. Null and empty texts have no spans.
 
-    Only tokens with digits and their contexts are shuffled, and values are
+    Only fixed forms, tokens with digits and their contexts are shuffled, and values are
     counted before patterns meet them, so frequent words cost a count each.
     """
     shared_dir(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
     read = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
-                       F.xxhash64(text).alias("digest"), fixed_forms(text).alias("base"),
-                       _mentions(text).alias("mentions")).checkpoint()
-    mention = read.select("row", "base", F.explode("mentions").alias("m")).select(
-        "row", "m.*", F.filter("base", lambda b: (b["start"] < F.col("m.end")) & (b["end"] > F.col("m.start"))).alias("hit"))
-    mention = mention.select("row", "start", "end", "value", "patterns", F.get("hit", F.lit(0))["kind"].alias("kind"),
-                             F.xxhash64("value", "patterns").alias("context"))
+                       F.xxhash64(text).alias("digest"), text.alias("text"), fixed_forms(text).alias("base")).select(
+        "row", "doc_id", "digest", "base", _mentions(F.col("text"), F.col("base")).alias("mentions")).checkpoint()
+    mention = read.select("row", F.explode("mentions").alias("m")).select(
+        "row", "m.*", F.xxhash64("m.value", "m.patterns").alias("context"))
     graph = mention.select("context", "value", F.explode("patterns").alias("pattern")).distinct().checkpoint()
     pairs = graph.select("value", "pattern").distinct()
     sizes = pairs.groupBy("pattern").agg(F.count("*").alias("values"))

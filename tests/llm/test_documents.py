@@ -70,6 +70,16 @@ def test_contexts_find_new_identifiers(spark):
     assert [s.start for s in found[5]] == [26] and not found[0]
 
 
+def test_fixed_forms_without_digits_or_with_blanks_are_seeds(spark):
+    # Made-up addresses and numbers: the last of each kind is short and has no fixed form.
+    mails = [*(f"{name}@example.com" for name in ("jane.doe", "ann", "kim.lee", "bo", "max")), "ed7"]
+    cards = ["4111 1111 1111 1111", "5500 0055 5555 5559", "3400 0000 0000 009", "6011 0000 0000 0004", "3000 0000 0000 04", "X-9"]
+    texts = [f"please send letters to {m} before friday" for m in mails] + [f"now charge member card {c} at once" for c in cards]
+    found = {r.doc_id: r.found for r in find_identifiers(
+        spark.createDataFrame([(i, t, "en", None, 0) for i, t in enumerate(texts)], KINDS)).collect()}
+    assert {i: [tuple(s) for s in spans] for i, spans in found.items() if spans} == {5: [(0, 23, 26)], 11: [(2, 23, 26)]}
+
+
 def test_an_ordinary_number_in_many_contexts_is_not_found(spark):
     # Made-up numbers: 20240 stands once where card numbers stand, and in eight other contexts.
     cards = ["4111111111111111", "5500005555555559", "340000000000009", "6011000000000004", "30000000000004", "20240"]
