@@ -30,9 +30,13 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of similar texts; all without an id stay."""
-    others = similar_documents(docs).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each class of similar texts; all without an id stay.
+
+    Another text under the id of a near copy stays too.
+    """
+    others = similar_documents(docs).where("doc_id != class_id").select(
+        F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).distinct()
+    return docs.join(others, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_digest")), "left_anti")
 
 
 def redact_identifiers(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

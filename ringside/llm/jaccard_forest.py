@@ -129,7 +129,7 @@ def _link_cell(tree: int, crossing: bool, rows: list[tuple], threshold: float) -
 
 def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, trees: int = TREES,
                       recall: float = RECALL) -> DataFrame:
-    """One row per document: doc_id, class_id, links and copies.
+    """One row per document: doc_id, digest (hash of the text), class_id, links and copies.
 
     ``links`` counts the other documents whose sets of five-word shingles
     (lower case, punctuation ignored) have a Jaccard similarity of at least
@@ -197,5 +197,5 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, trees: int
         component.withColumnRenamed("node", "row"), "row", "left").withColumn(
         "component", F.coalesce("component", "row"))
     classes = grouped.groupBy("component").agg(F.min("least_id").alias("class_id"))
-    return signed.select("doc_id", "same", "words").join(grouped.join(classes, "component"), ["same", "words"]).select(
-        "doc_id", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), "copies")
+    return signed.select("doc_id", "digest", "same", "words").join(grouped.join(classes, "component"), ["same", "words"]).select(
+        "doc_id", "digest", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), "copies")

@@ -64,7 +64,7 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its class of near copies and how many documents it is similar to."""
-    return jaccard_forest.similar_documents(documents(spark, folder))
+    return jaccard_forest.similar_documents(documents(spark, folder)).drop("digest")
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

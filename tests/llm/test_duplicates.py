@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+from corpus_pipeline import drop_near_copies
 from ringside.llm.grace_dedup import distinct_documents, duplicate_groups
 from ringside.llm.jaccard_forest import prefix_length, similar_documents
 from ringside.llm.repeats import repeated_passages
@@ -41,6 +42,15 @@ def test_similar_documents_equal_all_pairs(docs, no_docs, rows):
     assert similar_documents(no_docs).count() == 0
 
 
+def test_another_text_under_the_id_of_a_near_copy_stays(spark):
+    # Made-up texts: id 2 has a near copy of document 1 and a text of its own.
+    base, own = prose(30, 200), prose(31, 80)
+    near = f"{base} changed"
+    docs = spark.createDataFrame([(i, t, "en", None, len(t)) for i, t in ((1, base), (2, near), (2, own))], KINDS)
+    kept = drop_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns and {(r.doc_id, r.text) for r in kept.collect()} == {(1, base), (2, own)}
+
+
 def test_prefixes_shorten_for_lower_thresholds():
     assert prefix_length(0.9) > prefix_length(0.8) > prefix_length(0.5) >= 1
 
