@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from ringside.llm import (
     best_fit,
+    filter_audit,
     grace_dedup,
+    host_trust,
     identifiers,
     jaccard_forest,
+    phrases,
     piece_bpe,
     repeats,
     shard_tree,
@@ -20,6 +23,9 @@ from ringside.llm import (
 from ringside.llm.word_units import tokenizer_file
 from ringside.session import new_version_path
 
+# Hosts and starts of paths that are blocked or allowed by hand; the longest that fits a url holds.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -79,3 +85,18 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in all documents: fixed forms, and identifiers in the same contexts."""
     return identifiers.identifier_report(documents(spark, folder))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    return phrases.collocations(documents(spark, folder))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Block or allow every page by its url, and by the links of its host where no rule fits."""
+    return host_trust.judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), URL_RULES)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    return filter_audit.audit_filters(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
