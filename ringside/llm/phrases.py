@@ -36,7 +36,8 @@ LONGEST = 4
 MIN_COUNT = 30
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 SAMPLE = 0.1  # share of the documents that proposes phrases
-CHUNK_BYTES = 16 << 20  # text counted at once in a task
+CHUNK_BYTES = 4 << 20  # text counted at once in a task
+BATCH_ROWS = 50_000  # counted phrases passed on at once
 FILTER_BITS = 27  # the bitmap has 2**27 bits, 16 MB
 TOTAL = ""  # stands for all words of a language in the table of counts
 COUNTS = "lang string, phrase string, count long"
@@ -163,12 +164,13 @@ def _count_chunk(langs: pa.Array, texts: pa.Array, proposed: np.ndarray | None,
             wanted = np.zeros(len(distinct), bool)
             wanted[group[counted]] = True
             first, count = first[wanted], count[wanted]
-        if len(first):
-            parts = [words.distinct.take(pa.array(words.codes[first + k])) for k in range(length)]
+        for i in range(0, len(first), BATCH_ROWS):
+            own = first[i: i + BATCH_ROWS]
+            parts = [words.distinct.take(pa.array(words.codes[own + k])) for k in range(length)]
             phrase = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string()))
             yield pa.RecordBatch.from_arrays(
-                [langs.dictionary.take(pa.array(lang[first])), phrase.cast(pa.string()), pa.array(count)],
-                ["lang", "phrase", "count"])
+                [langs.dictionary.take(pa.array(lang[own])), phrase.cast(pa.string()),
+                 pa.array(count[i: i + BATCH_ROWS])], ["lang", "phrase", "count"])
 
 
 def count_phrases(docs: DataFrame, proposed: Broadcast | None = None, new: Broadcast | None = None) -> DataFrame:
