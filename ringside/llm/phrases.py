@@ -40,6 +40,8 @@ CHUNK_BYTES = 4 << 20  # text counted at once in a task
 BATCH_ROWS = 50_000  # counted phrases passed on at once
 FILTER_BITS = 27  # the bitmap has 2**27 bits, 16 MB
 TOTAL = ""  # stands for all words of a language in the table of counts
+BYTE_BASE = np.uint64(0xD6E8FEB86659FD93)
+FIELDS = ("lang", "phrase", "count")
 COUNTS = "lang string, phrase string, count long"
 
 _KIND = np.zeros(256, np.uint8)  # 0: within a word, 1: between words, 2: between pieces
@@ -76,9 +78,16 @@ class Words:
         self.goes_on = (self.text[1:] == self.text[:-1]) & (piece[1:] == piece[:-1])
 
     def hashes(self) -> np.ndarray:
-        known = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in self.distinct.cast(pa.large_binary()).to_pylist()),
-                            np.uint64, len(self.distinct))
-        return known[self.codes]
+        """Hash of every word: a polynomial over its bytes, computed once per distinct word."""
+        if not len(self.distinct):
+            return np.zeros(0, np.uint64)
+        ends = np.frombuffer(self.distinct.buffers()[1], np.int64)[: len(self.distinct) + 1]
+        data = np.frombuffer(self.distinct.buffers()[2], np.uint8)[: ends[-1]]
+        sizes = np.diff(ends)
+        powers = np.r_[np.uint64(1), np.cumprod(np.full(sizes.max(), BYTE_BASE), dtype=np.uint64)]
+        terms = powers[np.arange(len(data)) - np.repeat(ends[:-1], sizes)]
+        terms *= data + np.uint64(1)
+        return mix(np.add.reduceat(terms, ends[:-1]))[self.codes]
 
 
 def _language_hashes(langs: pa.Array) -> np.ndarray:
@@ -119,58 +128,47 @@ def _count_chunk(langs: pa.Array, texts: pa.Array, proposed: np.ndarray | None,
     words = Words(texts)
     langs = langs.dictionary_encode()
     lang = langs.indices.to_numpy()[words.text].astype(np.int64)
-    size = len(words.distinct)
-    hashes = None if proposed is None else words.hashes()
-    sums = None if proposed is None else _language_hashes(langs.dictionary)[lang]
     if new is None and len(lang):
         totals = np.bincount(lang, minlength=len(langs.dictionary))
         yield pa.RecordBatch.from_arrays(
-            [langs.dictionary, pa.array([TOTAL] * len(totals), pa.string()), pa.array(totals)], ["lang", "phrase", "count"])
-    place = np.arange(len(words.codes))  # where the phrases of the current length start
-    group = lang
+            [langs.dictionary, pa.array([TOTAL] * len(totals), pa.string()), pa.array(totals)], list(FIELDS))
+    hashes = sums = None
+    if proposed is not None:
+        hashes, sums = words.hashes(), _language_hashes(langs.dictionary)[lang]
+    starts = np.arange(len(words.codes))  # where the phrases of the current length start
+    counted = starts if new is None else starts[:0]
     power = np.uint64(1)
-    known = fresh = None
+    group = lang
     for length in range(1, LONGEST + 1):
         if length > 1:
-            # Phrases of one word less that start here and at the next word, both proposed.
-            follows = np.zeros(len(words.codes), bool)
-            follows[place] = True if known is None else known
-            ahead = place + 1
-            keep = ahead + length - 2 < len(words.codes)
-            keep[keep] = words.goes_on[ahead[keep] + length - 3] & follows[ahead[keep]]
-            if known is not None:
-                keep &= known
-            if fresh is not None:
-                is_new = np.zeros(len(words.codes), bool)
-                is_new[place] = fresh
-                counted = is_new[place] | is_new[np.minimum(ahead, len(is_new) - 1)]
-            place, group = place[keep], group[keep]
-            sums = None if sums is None else sums[keep]
-            counted = counted[keep] if fresh is not None else None
-        else:
-            counted = None if new is None else np.zeros(len(place), bool)
-        group, distinct = pd.factorize(group * size + words.codes[place + length - 1])
-        if sums is not None:
-            sums = sums + hashes[place + length - 1] * power
+            # One word less, from here and from the next word on: both proposed, one of them new.
+            pairs = np.flatnonzero((starts[1:] == starts[:-1] + 1) & words.goes_on[starts[1:] + length - 3])
+            if proposed is not None:
+                pairs = pairs[known[pairs] & known[pairs + 1]]
+            starts, group = starts[pairs], None if group is None else group[pairs]
+            counted = starts if new is None else starts[fresh[pairs] | fresh[pairs + 1]]
+        if proposed is not None and length < LONGEST:
+            sums = (sums if length == 1 else sums[pairs]) + hashes[starts + length - 1] * power
+            power = np.multiply(power, BASE, dtype=np.uint64)
             bits = _bit(sums)
             known = _holds(proposed, bits)
             fresh = None if new is None else _holds(new, bits)
-            with np.errstate(over="ignore"):
-                power = power * BASE
-        count = np.bincount(group, minlength=len(distinct))
+        if new is None:
+            group, distinct = pd.factorize(group * len(words.distinct) + words.codes[starts + length - 1])
+            same = group
+        else:
+            same, distinct = lang[counted], ()
+            for k in range(length if len(counted) else 0):
+                same, distinct = pd.factorize(same * len(words.distinct) + words.codes[counted + k])
         first = np.empty(len(distinct), np.int64)
-        first[group[::-1]] = place[::-1]
-        if counted is not None:
-            wanted = np.zeros(len(distinct), bool)
-            wanted[group[counted]] = True
-            first, count = first[wanted], count[wanted]
+        first[same[::-1]] = counted[::-1]
+        count = np.bincount(same, minlength=len(distinct))
         for i in range(0, len(first), BATCH_ROWS):
             own = first[i: i + BATCH_ROWS]
             parts = [words.distinct.take(pa.array(words.codes[own + k])) for k in range(length)]
             phrase = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string()))
-            yield pa.RecordBatch.from_arrays(
-                [langs.dictionary.take(pa.array(lang[own])), phrase.cast(pa.string()),
-                 pa.array(count[i: i + BATCH_ROWS])], ["lang", "phrase", "count"])
+            yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang[own])), phrase.cast(pa.string()),
+                                              pa.array(count[i: i + BATCH_ROWS])], list(FIELDS))
 
 
 def count_phrases(docs: DataFrame, proposed: Broadcast | None = None, new: Broadcast | None = None) -> DataFrame:
