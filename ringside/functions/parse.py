@@ -18,6 +18,11 @@ def squish(c: Column) -> Column:
     return F.trim(F.regexp_replace(c, _SPACE_RUN, " "))
 
 
+def strip(c: Column) -> Column:
+    """Remove Unicode white space around a text, line breaks too, and keep what is inside."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+
 def key_text(c: Column) -> Column:
     """Cleaned, lower-cased text used as a join key (events, bouts, methods)."""
     return F.lower(squish(c))

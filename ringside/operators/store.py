@@ -80,9 +80,37 @@ def id_collisions(fighters_df: DataFrame) -> DataFrame:
     return fighters_df.join(shared, "id").select("id", "name")
 
 
-def without_collisions(fighters_df: DataFrame) -> DataFrame:
-    return fighters_df.join(id_collisions(fighters_df).select("name"), "name", "left_anti") \
-        .select(*fighters_df.columns)
+def without_collisions(fighters_df: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Fighters without names that share an id; a name that is stored already keeps its id and stays."""
+    names = id_collisions(fighters_df).select("name")
+    if stored is not None:
+        names = names.join(stored, "name", "left_anti")
+    return fighters_df.join(names, "name", "left_anti").select(*fighters_df.columns)
+
+
+def changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row: rows_before, added, changed and rows_after between two versions of a table.
+
+    NULL keys equal each other; numbers differ from one part in a billion on.
+    """
+    values = [f for f in after.schema.fields if f.name not in keys]
+    old = before.select(*[F.col(k).alias(f"_{k}") for k in keys],
+                        F.struct(F.lit(1).alias("_stored"), *[f.name for f in values]).alias("old"))
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    differs = F.lit(False)
+    for f in values:
+        a, b = F.col(f.name), F.col(f"old.{f.name}")
+        equal = a.eqNullSafe(b)
+        if f.dataType.typeName() == "double":
+            equal = equal | F.coalesce(F.abs(a - b) <= F.greatest(F.abs(a), F.abs(b)) * 1e-9, F.lit(False))
+        differs = differs | ~equal
+    counts = after.join(old, same, "left").agg(
+        F.count_if(F.col("old").isNull()).alias("added"),
+        F.count_if(F.col("old").isNotNull() & differs).alias("changed"), F.count("*").alias("rows_after"))
+    return before.agg(F.count("*").alias("rows_before")).join(counts).select(
+        "rows_before", "added", "changed", "rows_after")
 
 
 def fighter_stats(profiles_with_class: DataFrame, previous: DataFrame | None = None) -> DataFrame:

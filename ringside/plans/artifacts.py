@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import time
 import uuid
 from collections.abc import Callable, Iterable
 
@@ -84,6 +85,20 @@ def finished_version(spark: SparkSession, name: str, key: str) -> str | None:
     return next(iter(finished_versions(spark, name, key)), None)
 
 
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """The newest finished version folder under ``root``, if any."""
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return None
+    folders = sorted((s.getPath().toString() for s in fs.listStatus(p)), reverse=True)
+    return next((folder for folder in folders if exists(spark, f"{folder}/{DONE}")), None)
+
+
+def next_version(root: str) -> str:
+    """A new folder under ``root`` that sorts after all earlier ones."""
+    return f"{root}/v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
 def new_version(spark: SparkSession, name: str, key: str) -> str:
     return f"{shared_dir(spark)}/artifacts/{name}/{key}/v-{uuid.uuid4().hex}"
 

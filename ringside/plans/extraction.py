@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ringside.functions import parse as P
 from ringside.plans import artifacts as A
-from ringside.session import new_version_path
+from ringside.plans.raw_log import RawLog
+from ringside.session import new_version_path, shared_dir
 from ringside.sources import pages as PG
 from ringside.sources.raw import conform
 
@@ -27,7 +28,6 @@ RAW_FROM_PAGES = {
     "fighter_tott": PG.fighter_profiles,
 }
 
-ADDITIONS = "raw_additions"
 INDEX_COLUMNS = ["event", "url", "date", "location"]
 
 
@@ -60,16 +60,6 @@ def unseen_fighters(pages: DataFrame, fighter_details: DataFrame) -> DataFrame:
     )
 
 
-def unseen_index_entries(parsed: DataFrame, event_details: DataFrame) -> DataFrame:
-    """Rows the refresh adds to the event index: unseen events, once per url."""
-    idx = PG.event_index(parsed)
-    known = event_details.select(P.key_text(F.col("event")).alias("_k")).distinct()
-    fresh = idx.withColumn("_k", P.key_text(F.col("event"))).join(known, "_k", "left_anti")
-    first = fresh.groupBy("url").agg(
-        F.min(F.struct("page_url", "event", "date", "location", "fetched_at")).alias("m"))
-    return first.select("m.event", "url", "m.date", "m.location", "m.fetched_at")
-
-
 def backfill(spark: SparkSession, pages: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Turn every stored page into the six raw tables plus a quarantine table.
 
@@ -92,51 +82,22 @@ def backfill(spark: SparkSession, pages: DataFrame, out_dir: str | None = None)
     return spark.createDataFrame(rows, "table string, path string, rows long")
 
 
-def current_tables(spark: SparkSession, raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The raw tables with the rows that finished refreshes of this snapshot have added."""
-    added = A.finished_versions(spark, ADDITIONS, A.input_key(raw.values()))
-    tables = {name: conform(df, name) for name, df in raw.items()}
-    if added:
-        for name, df in tables.items():
-            tables[name] = df.unionByName(spark.read.parquet(*[f"{folder}/{name}" for folder in added]))
-    return tables
+def raw_log(spark: SparkSession, raw: dict[str, DataFrame], name: str = "raw_log") -> RawLog:
+    """The raw tables of this delivery with what pages have added to them since."""
+    return RawLog(spark, raw, f"{shared_dir(spark)}/{name}/{A.input_key(raw.values())}")
 
 
 def refresh(spark: SparkSession, pages: DataFrame, raw: dict[str, DataFrame]) -> DataFrame:
-    """Add unseen events and fighters to the raw tables and return the added index rows.
-
-    ``raw`` holds the six raw tables as delivered. New rows go to a folder of
-    their own, which ``current_tables`` reads with the delivered rows, so old
-    rows are never rewritten. The folder is marked finished after the last
-    table, the event index: a run that stops earlier adds nothing, and the next
-    one does its work. A run with nothing unseen writes no table. Runs must
-    follow one another. Pages of known events, bouts and profiles are not parsed.
+    """Add what unread pages hold to the raw tables and return the events that were not known before.
+
+    ``raw`` holds the six raw tables as delivered. A second run over the same
+    pages reads and writes nothing and returns no rows; a page that is stored
+    after its event was listed is read by the next run.
     """
-    now = current_tables(spark, raw)
-    known_pages = now["event_details"].select("url").union(now["fight_results"].select("url")).union(
-        now["fighter_tott"].select("url")).distinct()
-    folder = A.new_version(spark, ADDITIONS, A.input_key(raw.values()))
-    PG.parsed_pages(pages.join(known_pages, "url", "left_anti")).write.parquet(f"{folder}/_parsed")
-    parsed = spark.read.parquet(f"{folder}/_parsed")
-    new_index = unseen_index_entries(parsed, now["event_details"])
-    known_fighters = now["fighter_details"].select("url").distinct()
-    new_fighters = PG.fighter_index(parsed).join(known_fighters, "url", "left_anti")
-    if new_index.isEmpty() and new_fighters.isEmpty():
-        return new_index.select(*INDEX_COLUMNS)
-    new_events = new_index.select(P.key_text(F.col("event")).alias("_k")).distinct()
-
-    def of_new_events(df: DataFrame) -> DataFrame:
-        return df.join(new_events, P.key_text(df["event"]) == new_events["_k"], "left_semi")
-
-    additions = {
-        "fight_details": of_new_events(PG.event_bouts(parsed)),
-        "fight_results": of_new_events(PG.fight_results(parsed)),
-        "fight_stats": of_new_events(PG.round_stats(parsed).drop("url")),
-        "fighter_details": new_fighters,
-        "fighter_tott": PG.fighter_profiles(parsed).join(known_fighters, "url", "left_anti"),
-        "event_details": new_index,
-    }
-    for name, rows in additions.items():
-        _stamp(rows, name).write.parquet(f"{folder}/{name}")
-    A.mark_done(spark, folder)
-    return spark.read.parquet(f"{folder}/event_details").select(*INDEX_COLUMNS)
+    log = raw_log(spark, raw)
+    before = log.commits()
+    folder = log.add(pages)
+    if folder is None:
+        return log.added("event_details", []).select(*INDEX_COLUMNS)
+    known = log.added("event_details", before).select("url")
+    return log.added("event_details", [folder]).join(known, "url", "left_anti").select(*INDEX_COLUMNS)

@@ -211,22 +211,56 @@ def shared_name_report(spark: SparkSession, base: str) -> DataFrame:
     return shared_names(s.raw("fighter_tott"), s.results)
 
 
+def fighter_strength(spark: SparkSession, base: str) -> DataFrame:
+    """Strength of all fighters from their decided bouts in every division."""
+    from ringside.operators.strength import fighter_strength as rate
+
+    s = Stages(spark, base)
+    return rate(C.results_with_scrape(s.raw("fight_results"), s.events, every_division=True))
+
+
 def backfill_raw_tables(spark: SparkSession, base: str) -> DataFrame:
     from ringside.plans import extraction as X
 
     return X.backfill(spark, Stages(spark, base).raw("web_pages"))
 
 
+def _raw_log(stages: Stages, name: str = "raw_log"):
+    from ringside.plans import extraction as X
+
+    return X.raw_log(stages.spark, {n: stages.raw(n) for n in X.RAW_FROM_PAGES}, name)
+
+
+def _stream(stages: Stages, log) -> DataFrame:
+    from ringside.sources.raw import table_path
+    from ringside.streaming.raw_tables import stream_raw_tables as stream
+
+    # A pattern, since a stream takes a table that is one file only by a pattern.
+    return stream(stages.spark, table_path(stages.base, "web_page[s]"), log, f"{log.folder}/_progress")
+
+
+def stream_raw_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the stored pages into all six raw tables; a further run goes on where the last one ended."""
+    s = Stages(spark, base)
+    return _stream(s, _raw_log(s, "raw_stream"))
+
+
 def stream_new_fight_results(spark: SparkSession, base: str) -> DataFrame:
-    """Land the stored pages in a folder and stream it through the result extractor."""
-    from ringside.session import new_version_path
-    from ringside.streaming.results import stream_fight_results
+    """Stream the stored pages into the raw tables and return the results that they added."""
+    from ringside.sources.pages import RESULT_COLUMNS
 
     s = Stages(spark, base)
-    root = new_version_path(spark, "stream_fight_results")
-    s.raw("web_pages").write.parquet(f"{root}/landing")
-    return stream_fight_results(spark, f"{root}/landing", s.raw("fight_results"),
-                                  f"{root}/sink", f"{root}/checkpoint")
+    log = _raw_log(s, "raw_stream")
+    _stream(s, log)
+    return log.added("fight_results").select(*RESULT_COLUMNS)
+
+
+def features_with_new_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Take new pages into the raw tables and bring every fighter's record up to date."""
+    from ringside.plans.incremental import record_with_pages
+
+    s = Stages(spark, base)
+    return record_with_pages(_raw_log(s), s.raw("web_pages"))
 
 
 def _store(spark: SparkSession, base: str):
@@ -261,11 +295,32 @@ def store_constraint_rejects(spark: SparkSession, base: str) -> DataFrame:
     return _store(spark, base).rejects()
 
 
+def _folder_key(base: str) -> str:
+    """A name for what is kept about one folder of raw tables."""
+    import hashlib
+
+    return hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:16]
+
+
 def seed_store(spark: SparkSession, base: str) -> DataFrame:
+    """Load the raw tables into the store kept for this folder; a second load changes nothing."""
     from ringside.plans.store_build import seed
+    from ringside.session import shared_dir
 
-    counts, _ = seed(spark, Stages(spark, base))
-    return counts
+    return seed(spark, Stages(spark, base), f"{shared_dir(spark)}/store/{_folder_key(base)}")
+
+
+def update_store(spark: SparkSession, base: str, cut_off: str = "2022-01-01") -> DataFrame:
+    """Seed a new store from the rows scraped before ``cut_off``, then load all rows on top of it."""
+    from ringside.plans.raw_log import RAW_TABLES
+    from ringside.plans.store_build import seed, update
+    from ringside.session import new_version_path
+
+    s = Stages(spark, base)
+    root = new_version_path(spark, "updated_store")
+    early = {name: s.raw(name).where(F.col("scraped_at") < F.lit(cut_off).cast("timestamp")) for name in RAW_TABLES}
+    seed(spark, Stages(spark, base, tables=early), root)
+    return update(spark, s, root)
 
 
 def fighter_lookup(spark: SparkSession, base: str) -> DataFrame:
@@ -481,12 +536,9 @@ def train_and_predict(spark: SparkSession, base: str) -> DataFrame:
 
 def incremental_feature_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Refresh the stored point-in-time record of this table folder with what is new."""
-    import hashlib
-
     from ringside.plans.incremental import refresh_record
     from ringside.session import shared_dir
 
-    name = hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:16]
-    rows, _ = refresh_record(spark, f"{shared_dir(spark)}/record_state/{name}",
+    rows, _ = refresh_record(spark, f"{shared_dir(spark)}/record_state/{_folder_key(base)}",
                              Stages(spark, base).bouts)
     return rows

@@ -13,32 +13,21 @@ a run with nothing new writes the same rows again.
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringside.functions import parse as P
 from ringside.operators import features as FT
 from ringside.operators import history as H
 from ringside.plans import artifacts as A
+from ringside.plans.raw_log import RawLog
+from ringside.plans.stages import Stages
+from ringside.sources.raw import conform
 
 SIDE_COLUMNS = ["event", "bout", "fighter", "date", "outcome", "method"]
 RECORD_COLUMNS = ["event", "bout", "fighter", "date", *H.RECORD_COLUMNS]
 
 
-def latest_state(spark: SparkSession, root: str) -> str | None:
-    """The newest finished version folder under ``root``, if any."""
-    fs, p = A._fs(spark, root)
-    if not fs.exists(p):
-        return None
-    names = sorted((s.getPath().toString() for s in fs.listStatus(p)), reverse=True)
-    for folder in names:
-        if A.exists(spark, f"{folder}/{A.DONE}"):
-            return folder
-    return None
-
-
 def _changed_sides(current: DataFrame, previous: DataFrame) -> DataFrame:
     """Sides present in only one of the two tables (new, changed or removed)."""
     added = current.join(previous, SIDE_COLUMNS, "left_anti")
@@ -55,8 +44,8 @@ def refresh_record(spark: SparkSession, root: str, bouts: DataFrame,
     """
     spec = spec or H.FeatureSpec(measures=())
     sides = bouts.select(*SIDE_COLUMNS)
-    previous = latest_state(spark, root)
-    folder = f"{root}/v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    previous = A.latest_version(spark, root)
+    folder = A.next_version(root)
     if previous is None:
         record = FT.career_record(bouts, spec)
     else:
@@ -70,3 +59,23 @@ def refresh_record(spark: SparkSession, root: str, bouts: DataFrame,
     record.select(*RECORD_COLUMNS).write.mode("errorifexists").parquet(f"{folder}/record")
     A.mark_done(spark, folder, {"previous": previous})
     return spark.read.parquet(f"{folder}/record"), folder
+
+
+def record_with_pages(log: RawLog, pages: DataFrame) -> DataFrame:
+    """Take what unread ``pages`` hold into the raw tables and bring the record up to date with them.
+
+    Equals ``career_record`` over the extended tables; ``from_page`` tells
+    whether the bout's result came from a page. Profiles of fighters that the
+    delivered fighter index already lists are not taken from pages.
+    """
+    log.add(pages)
+    tables = log.tables()
+    listed = log.delivered["fighter_details"].select("url").distinct()
+    tables["fighter_tott"] = conform(log.delivered["fighter_tott"], "fighter_tott").unionByName(
+        conform(log.added("fighter_tott").join(listed, "url", "left_anti"), "fighter_tott"))
+    record, _ = refresh_record(log.spark, f"{log.folder}/_record", Stages(log.spark, "", tables=tables).bouts)
+    keys = [P.key_text(F.col(c)).alias(c) for c in ("event", "bout")]
+    delivered = log.delivered["fight_results"].select(*keys)
+    new = log.added("fight_results").select(*keys).join(delivered, ["event", "bout"], "left_anti").distinct()
+    return record.join(new.withColumn("from_page", F.lit(True)), ["event", "bout"], "left").select(
+        *RECORD_COLUMNS, F.coalesce("from_page", F.lit(False)).alias("from_page"))

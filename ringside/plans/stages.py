@@ -22,8 +22,11 @@ from ringside.sources.raw import read_raw
 
 class Stages:
     def __init__(self, spark: SparkSession, base: str, deny: tuple[str, ...] = (),
-                 divisions: dict[str, int] | None = None, materialize: bool = True):
+                 divisions: dict[str, int] | None = None, materialize: bool = True,
+                 tables: dict[str, DataFrame] | None = None):
+        """Layers of the raw tables below ``base``; ``tables`` replaces some of them."""
         self.spark = spark
+        self.tables = tables or {}
         self.materialize = materialize
         # Constraint inference over the wide cleaning plans is exponential in
         # planning memory; every filter here is explicit, so it gains nothing.
@@ -33,6 +36,8 @@ class Stages:
         self.divisions = divisions or C.FEATURE_DIVISIONS
 
     def raw(self, name: str) -> DataFrame:
+        if name in self.tables:
+            return self.tables[name]
         return read_raw(self.spark, self.base, name)
 
     @cached_property

@@ -11,10 +11,13 @@ from ringside.functions import parse as P
 from ringside.operators import bouts as B
 from ringside.operators import clean as C
 from ringside.operators import store as S
+from ringside.plans import artifacts as A
 from ringside.plans.stages import Stages
-from ringside.session import new_version_path
 
 STORE_TABLES = ["fighters", "fighter_stats", "fights", "fight_stats"]
+# A fight's id stands for its date and pair, whichever side is written first.
+STORE_KEYS = {"fighters": ["name"], "fighter_stats": ["fighter_id", "property", "type"], "fights": ["id"],
+              "fight_stats": ["fight_id", "fighter_id", "property", "modifier", "type"]}
 
 
 class StoreBuild:
@@ -33,7 +36,7 @@ class StoreBuild:
     def fighters(self) -> DataFrame:
         # Read by every other store table: checkpointed once (see Stages.materialized).
         return self.s.materialized(S.without_collisions(
-            S.fighters(self.profiles_with_class, self.previous.get("fighters"))))
+            S.fighters(self.profiles_with_class, self.previous.get("fighters")), self.previous.get("fighters")))
 
     @cached_property
     def fighter_stats(self) -> DataFrame:
@@ -93,22 +96,47 @@ def valid_rows(build: StoreBuild, rejects: DataFrame) -> dict[str, DataFrame]:
     return out
 
 
-def seed(spark: SparkSession, stages: Stages, previous: dict[str, DataFrame] | None = None,
-         out_dir: str | None = None) -> tuple[DataFrame, dict[str, str]]:
-    """Validate and write the four store tables as a new version; rejects go apart.
+def _upserted(name: str, stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` and all stored rows of other keys, so a load never takes a stored row away."""
+    if name == "fight_stats":
+        return S.fight_stats(rows, stored)
+    return S.upsert(stored, rows, STORE_KEYS[name])
 
-    Returns one row per store table with its row count, and the written paths.
-    Seeding again on top of the written version leaves every table unchanged.
+
+def stored_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The four tables of the store's current version under ``root``; none before the first load."""
+    folder = A.latest_version(spark, root)
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in STORE_TABLES} if folder else {}
+
+
+def seed(spark: SparkSession, stages: Stages, root: str) -> DataFrame:
+    """Load the raw tables on top of the store's current version and publish the next one.
+
+    Stored ids and fights stay as they are, profiles and facts are replaced,
+    rows that break a constraint go to the version's table ``rejects``. The
+    four tables become current together, by a mark written last; a stopped run
+    leaves the version before it current. Runs must follow one another.
+    Returns one row per table with its row count.
     """
-    root = out_dir or new_version_path(spark, "store")
+    previous = stored_tables(spark, root)
+    folder = A.next_version(root)
     build = StoreBuild(stages, previous)
-    rejects_path = f"{root}/rejects"
-    build.rejects().write.mode("errorifexists").parquet(rejects_path)
-    rejects = spark.read.parquet(rejects_path)
-    paths = {}
-    for name, df in valid_rows(build, rejects).items():
-        path = f"{root}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        paths[name] = path
-    counts = [(n, spark.read.parquet(p).count()) for n, p in paths.items()]
-    return spark.createDataFrame(counts, "table string, rows long"), paths
+    build.rejects().write.mode("errorifexists").parquet(f"{folder}/rejects")
+    for name, df in valid_rows(build, spark.read.parquet(f"{folder}/rejects")).items():
+        rows = _upserted(name, previous[name], df) if previous else df
+        rows.write.mode("errorifexists").parquet(f"{folder}/{name}")
+    A.mark_done(spark, folder)
+    counts = [(name, df.count()) for name, df in stored_tables(spark, root).items()]
+    return spark.createDataFrame(counts, "table string, rows long")
+
+
+def update(spark: SparkSession, stages: Stages, root: str) -> DataFrame:
+    """Load the raw tables into a store in use and report what changed in each table.
+
+    Returns table, rows_before, added, changed and rows_after.
+    """
+    before = stored_tables(spark, root)
+    seed(spark, stages, root)
+    after = stored_tables(spark, root)
+    rows = [(name, *S.changes(before[name], after[name], STORE_KEYS[name]).first()) for name in STORE_TABLES]
+    return spark.createDataFrame(rows, "table string, rows_before long, added long, changed long, rows_after long")

@@ -7,7 +7,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from ringside.operators import features as FT
-from ringside.plans.incremental import RECORD_COLUMNS, refresh_record
+from ringside.plans import extraction as X
+from ringside.plans.incremental import RECORD_COLUMNS, record_with_pages, refresh_record
+from ringside.plans.raw_log import RawLog
 from ringside.plans.stages import Stages
 from tests.conftest import rows_of_spark
 
@@ -37,3 +39,16 @@ def test_removed_bouts_leave_the_record(spark, small_dir):
     fewer = bouts.where(F.col("date") < "2015-01-01")
     got, _ = refresh_record(spark, root, fewer)
     assert rows_of_spark(got) == _full(fewer)
+
+
+def test_pages_extend_the_record(spark, small_dir):
+    stages = Stages(spark, small_dir)
+    raw, pages = {n: stages.raw(n) for n in X.RAW_FROM_PAGES}, stages.raw("web_pages")
+    log = RawLog(spark, raw, tempfile.mkdtemp(prefix="raw-log-"))
+    plain = record_with_pages(log, pages.limit(0))
+    assert rows_of_spark(plain.drop("from_page")) == _full(stages.bouts) and plain.where("from_page").isEmpty()
+    fights = F.col("url").contains("/fight-details/")
+    record_with_pages(log, pages.where(~fights))
+    extended = record_with_pages(log, pages)
+    assert rows_of_spark(extended.drop("from_page")) == _full(Stages(spark, "", tables=log.tables()).bouts)
+    assert not extended.where("from_page").isEmpty() and not extended.where("not from_page").isEmpty()

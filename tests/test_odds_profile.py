@@ -128,3 +128,18 @@ def test_search_space_is_seeded_and_in_range():
 def test_consensus_needs_no_shuffle(feed):
     plan = OD.odds_consensus(feed)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_one_odds_event_counts_per_pair_and_day(spark):
+    # Made-up names and prices.
+    card = spark.createDataFrame([("A", "B", dt.date(2026, 5, 1), 65.0, 35.0), ("C", "D", dt.date(2026, 5, 1), 50.0, 50.0),
+                                  ("E", "F", dt.date(2026, 5, 1), 50.0, 50.0)],
+                                 "fighter string, opponent string, date date, a_pct double, b_pct double")
+    early, late = dt.datetime(2026, 5, 1, 10), dt.datetime(2026, 5, 1, 20)
+    odds = spark.createDataFrame(
+        [("9", early, "A", "B", 9.0, 9.0), ("1", late, "A", "B", 5.0, 5.0), ("2", late, "B", " A", 2.0, 1.9),
+         ("3", late, "C", "D", None, None), ("4", late, "E", "F", None, 3.0)],
+        "id string, commence_time timestamp, home_team string, away_team string, home_price double, away_price double")
+    found = {r.side: (r.price, r.net_value) for r in OD.expected_value(card, odds).collect()}
+    assert found == {"A": (1.9, pytest.approx(0.235)), "B": (2.0, pytest.approx(-0.3)),
+                     "E": (None, None), "F": (3.0, pytest.approx(0.5))}

@@ -9,8 +9,6 @@ import pytest
 from ringside.operators import records as RC
 from ringside.operators import store_queries as SQ
 from ringside.operators.raw_reports import scrape_gaps, shared_names
-from ringside.plans import extraction as X
-from ringside.plans.stages import Stages
 
 D1, D2, D3 = date(2020, 1, 1), date(2020, 12, 31), date(2023, 6, 1)
 
@@ -90,18 +88,3 @@ def test_earlier_facts_tag_the_other_side(spark):
     got = {(r["name"], r["other"], r["prefix"], r["value"])
            for r in SQ.earlier_fight_facts(requests, fighters, fights, facts).collect()}
     assert got == {("A", "B", None, 3.0), ("A", "B", "opponent", 5.0), ("B", "A", None, 5.0), ("B", "A", "opponent", 3.0)}
-
-
-def test_second_refresh_adds_nothing(spark, small_dir):
-    stages = Stages(spark, small_dir)
-    pages, raw = stages.raw("web_pages"), {n: stages.raw(n) for n in X.RAW_FROM_PAGES}
-    listed = X.unseen_index_entries(X.PG.parsed_pages(pages), raw["event_details"])
-    want = sorted(tuple(r) for r in listed.select(*X.INDEX_COLUMNS).collect())
-    before = {n: df.count() for n, df in raw.items()}
-    first = X.refresh(spark, pages, raw)
-    assert want and sorted(tuple(r) for r in first.collect()) == want
-    after = {n: df.count() for n, df in X.current_tables(spark, raw).items()}
-    assert after["event_details"] == before["event_details"] + len(want)
-    assert after["fight_results"] > before["fight_results"] and after["fighter_tott"] > before["fighter_tott"]
-    assert X.refresh(spark, pages, raw).isEmpty()
-    assert {n: df.count() for n, df in X.current_tables(spark, raw).items()} == after
