@@ -88,3 +88,17 @@ def test_earlier_facts_tag_the_other_side(spark):
     got = {(r["name"], r["other"], r["prefix"], r["value"])
            for r in SQ.earlier_fight_facts(requests, fighters, fights, facts).collect()}
     assert got == {("A", "B", None, 3.0), ("A", "B", "opponent", 5.0), ("B", "A", None, 5.0), ("B", "A", "opponent", 3.0)}
+
+
+def test_long_summary_counts_earlier_fights_only(spark):
+    fighters = spark.createDataFrame([("A", 1), ("B", 2)], "name string, id long")
+    fights = spark.createDataFrame([(7, date(2019, 1, 1)), (8, date(2020, 1, 1)), (9, date(2021, 1, 1))], "id long, date date")
+    facts = spark.createDataFrame([(7, 1, "td", None, "total", 3.0), (8, 1, "td", None, "total", 5.0),
+                                   (9, 1, "td", None, "total", 90.0), (9, 1, "age", None, "total", 30.0),
+                                   (9, 2, "td", None, "total", 1.0)],
+                                  "fight_id long, fighter_id long, property string, modifier string, type string, value double")
+    requests = spark.createDataFrame([("A", date(2021, 1, 1)), ("B", date(2021, 1, 1))], "fighter string, as_of date")
+    found = {(r.fighter, r.property, r["stat"]): r.value
+             for r in SQ.long_history_summary(requests, fighters, facts, fights).collect()}
+    assert found == {("A", "td", "peak"): 5.0, ("A", "td", "valley"): 3.0, ("A", "td", "average"): 4.0,
+                     ("A", "td", "recent"): 5.0}
