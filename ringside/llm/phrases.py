@@ -21,7 +21,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -36,7 +35,7 @@ LONGEST = 4
 MIN_COUNT = 30
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 SAMPLE = 0.1  # share of the documents that proposes phrases
-CHUNK_BYTES = 4 << 20  # text counted at once in a task
+CHUNK_BYTES = 2 << 20  # text counted at once in a task
 BATCH_ROWS = 50_000  # counted phrases passed on at once
 FILTER_BITS = 27  # the bitmap has 2**27 bits, 16 MB
 TOTAL = ""  # stands for all words of a language in the table of counts
@@ -123,6 +122,12 @@ def phrase_bitmap(phrases: DataFrame) -> Broadcast:
     return phrases.sparkSession.sparkContext.broadcast(bitmap)
 
 
+def _grouped(keys: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The place of every key among the different ones, and those."""
+    groups = pa.array(keys).dictionary_encode()
+    return groups.indices.to_numpy().astype(np.int64), groups.dictionary
+
+
 def _count_chunk(langs: pa.Array, texts: pa.Array, proposed: np.ndarray | None, new: np.ndarray | None
                  ) -> Iterator[pa.RecordBatch]:
     words = Words(texts)
@@ -154,12 +159,12 @@ def _count_chunk(langs: pa.Array, texts: pa.Array, proposed: np.ndarray | None,
             known = _holds(proposed, bits)
             fresh = None if new is None else _holds(new, bits)
         if new is None:
-            group, distinct = pd.factorize(group * len(words.distinct) + words.codes[starts + length - 1])
+            group, distinct = _grouped(group * len(words.distinct) + words.codes[starts + length - 1])
             same = group
         else:
             same, distinct = lang[counted], ()
             for k in range(length if len(counted) else 0):
-                same, distinct = pd.factorize(same * len(words.distinct) + words.codes[counted + k])
+                same, distinct = _grouped(same * len(words.distinct) + words.codes[counted + k])
         first = np.empty(len(distinct), np.int64)
         first[same[::-1]] = counted[::-1]
         count = np.bincount(same, minlength=len(distinct))
