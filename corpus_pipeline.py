@@ -1,7 +1,8 @@
 """Turn a table of documents into packed training sequences, stage by stage.
 
 Each stage is written as Parquet below the shared folder and read again as the
-next one's documents, so a failed stage can be repeated by itself.
+next one's documents, so a failed stage can be repeated by itself. Documents may
+have further columns of any names; all stages but the last keep them.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringside.llm.best_fit import pack_documents
+from ringside.llm.columns import free_name
 from ringside.llm.grace_dedup import distinct_documents
 from ringside.llm.identifiers import redact
 from ringside.llm.jaccard_forest import similar_documents
@@ -21,7 +23,8 @@ from ringside.session import new_version_path
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the classifier, trained on the table ``labels``, finds toxic."""
     model = train_on_labels(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return toxicity_scores(docs, model).where(F.col("toxicity") < THRESHOLD).select(*docs.columns)
+    score = free_name(docs, "toxicity")
+    return toxicity_scores(docs, model, score).where(F.col(score) < THRESHOLD).drop(score)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,9 +37,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
     Another text under the id of a near copy stays too.
     """
+    copy_id, digest = free_name(docs, "copy_id"), free_name(docs, "copy_digest")
     others = similar_documents(docs).where("doc_id != class_id").select(
-        F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).distinct()
-    return docs.join(others, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_digest")), "left_anti")
+        F.col("doc_id").alias(copy_id), F.col("digest").alias(digest)).distinct()
+    return docs.join(others, (F.col("doc_id") == F.col(copy_id)) & (F.xxhash64("text") == F.col(digest)), "left_anti")
 
 
 def redact_identifiers(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringside.llm.columns import free_name
 from ringside.session import shared_dir
 
 KINDS = ("email", "ip", "card", "phone")
@@ -181,10 +182,12 @@ def redact(docs: DataFrame) -> DataFrame:
     """The same rows and columns with every identifier in ``text`` replaced by its kind in brackets.
 
     Of overlapping identifiers the first one names the replacement of both. Rows without any stay as they are.
+    Further columns may have any names.
     """
+    found_id, digest, found = (free_name(docs, c) for c in ("found_id", "found_digest", "found_spans"))
     spans = find_identifiers(docs).where(F.size("base") + F.size("found") > 0).groupBy("doc_id", "digest").agg(
-        F.first(_by_place(F.concat("base", "found"))).alias("_spans")).select(
-        F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), "_spans")
+        F.first(_by_place(F.concat("base", "found"))).alias(found)).select(
+        F.col("doc_id").alias(found_id), F.col("digest").alias(digest), found)
     text, names = F.col("text"), F.array(*[F.lit(f"[{k}]") for k in KINDS])
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("said"))
 
@@ -194,10 +197,10 @@ def redact(docs: DataFrame) -> DataFrame:
             s["said"], kept, F.get(names, x["kind"])).alias("said"))).otherwise(
             F.struct(F.greatest(s["at"], x["end"]).alias("at"), s["said"].alias("said")))
 
-    clean = F.aggregate("_spans", start, replace, lambda s: F.concat(
+    clean = F.aggregate(found, start, replace, lambda s: F.concat(
         s["said"], F.substring(text, s["at"] + 1, F.length(text))))
-    joined = docs.join(spans, F.col("doc_id").cast("long").eqNullSafe(F.col("_id"))
-                       & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("_digest")), "left")
+    joined = docs.join(spans, F.col("doc_id").cast("long").eqNullSafe(F.col(found_id))
+                       & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col(digest)), "left")
     return joined.select(*[
-        F.when(F.col("_spans").isNotNull(), clean).otherwise(text).alias("text") if c == "text" else F.col(f"`{c}`")
+        F.when(F.col(found).isNotNull(), clean).otherwise(text).alias("text") if c == "text" else F.col(f"`{c}`")
         for c in docs.columns])

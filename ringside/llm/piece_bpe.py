@@ -2,14 +2,18 @@
 
 The pieces' strings, scores and kinds come from the model file through the
 sentencepiece library; the merging and the decoding are done here, on flat
-numpy arrays that hold the symbols of many words at once.
+numpy arrays that hold the symbols of many words at once. Words are cut where
+two characters stand side by side in no piece, as nothing merges across such a
+place; what is still very long is merged with a queue of its pairs.
 """
 
 from __future__ import annotations
 
 import hashlib
+import heapq
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +26,7 @@ MARK = "▁"  # stands for a space inside pieces
 UNIT = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 CACHED_UNITS = 700_000
 NO_PAIR = np.iinfo(np.int64).max
+LONG_WORD = 400  # characters from which a queue is faster than merging in rounds
 
 
 class PieceTable:
@@ -49,6 +54,8 @@ class PieceTable:
             self.bytes[i] = text[i].replace(MARK, " ").encode()
             for char in text[i]:  # characters that occur only inside longer pieces
                 self.symbols.setdefault(char, len(self.symbols) + self.size)
+        neighbours = {text[i][k: k + 2] for i in plain for k in range(len(text[i]) - 1)}
+        self.neighbours = np.sort(np.array([ord(a) << 32 | ord(b) for a, b in neighbours], np.int64))
         order = sorted(plain, key=lambda i: (-model.get_score(i), i))
         keys, ranks, made = [], [], []
         for rank, i in enumerate(order):
@@ -65,11 +72,36 @@ class PieceTable:
         self.made_at[self.ranks] = self.made
         self.known: dict[str, tuple[bytes, str]] = {}
 
+    @cached_property
+    def rank_of(self) -> dict[int, int]:
+        return dict(zip(self.keys.tolist(), self.ranks.tolist(), strict=True))
+
     def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = left << 32 | right
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where(self.keys[at] == key, self.ranks[at], NO_PAIR)
 
+    def _merge_queued(self, ids: np.ndarray) -> np.ndarray:
+        """Ids of one long word: its best, leftmost pair comes from a queue, so time grows with the length."""
+        symbols, n = ids.tolist(), len(ids)
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        ranks = self.pair_ranks(ids[:-1], ids[1:]).tolist()
+        queue = [(rank, i, symbols[i], symbols[i + 1]) for i, rank in enumerate(ranks) if rank != NO_PAIR]
+        heapq.heapify(queue)
+        while queue:
+            rank, i, left, right = heapq.heappop(queue)
+            j = after[i]
+            if symbols[i] != left or j == n or symbols[j] != right:
+                continue  # one of the two has been merged since
+            symbols[i], symbols[j] = int(self.made_at[rank]), None
+            after[i] = after[j]
+            if after[i] < n:
+                before[after[i]] = i
+            for a, b in ((before[i], i), (i, after[i])):
+                if a >= 0 and b < n and (made := self.rank_of.get(symbols[a] << 32 | symbols[b])) is not None:
+                    heapq.heappush(queue, (made, a, symbols[a], symbols[b]))
+        return np.array([s for s in symbols if s is not None], np.int64)
+
     def merge(self, words: list[str]) -> list[np.ndarray]:
         """Ids of each word: in every round each word merges its best, leftmost pair once.
 
@@ -82,8 +114,20 @@ class PieceTable:
         distinct, place = np.unique(points, return_inverse=True)
         # Characters outside all pieces get symbols of their own, told apart by code point.
         ids = np.array([self.symbols.get(chr(c), -1 - int(c)) for c in distinct], np.int64)[place]
-        word = np.repeat(np.arange(len(words)), lengths)
+        begins = np.cumsum(lengths) - lengths
+        pairs = points[:-1].astype(np.int64) << 32 | points[1:]
+        cut = np.r_[True, self.neighbours[np.minimum(
+            np.searchsorted(self.neighbours, pairs), len(self.neighbours) - 1)] != pairs]
+        cut[begins] = True
+        word = np.cumsum(cut) - 1  # from here on, a word is a part that merges by itself
+        first_part = word[begins]
         done_ids, done_word = [], []
+        size = np.bincount(word)
+        for part in np.flatnonzero(size > LONG_WORD):
+            done_ids.append(self._merge_queued(ids[word == part]))
+            done_word.append(np.full(len(done_ids[-1]), part))
+        short = size[word] <= LONG_WORD
+        ids, word = ids[short], word[short]
         rank = np.full(len(ids), NO_PAIR)
         same = np.flatnonzero(word[:-1] == word[1:])
         rank[same] = self.pair_ranks(ids[same], ids[same + 1])
@@ -116,7 +160,7 @@ class PieceTable:
         ids, word = np.concatenate(done_ids or [ids]), np.concatenate(done_word or [word])
         order = np.argsort(word, kind="stable")
         ids, word = ids[order], word[order]
-        return np.split(ids, np.searchsorted(word, np.arange(1, len(words))))
+        return np.split(ids, np.searchsorted(word, first_part[1:]))
 
     def _bytes_of(self, symbol: int) -> list[int]:
         """Ids of a character that is no piece: its UTF-8 bytes, or the unknown id without them."""

@@ -17,6 +17,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ringside.llm.word_units import for_worker
 
@@ -152,8 +153,8 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
     return train(toxic, ordinary)
 
 
-def toxicity_scores(docs: DataFrame, model: tuple[Windows, np.ndarray]) -> DataFrame:
-    """All columns of ``docs`` with ``toxicity``, the probability that the text is toxic.
+def toxicity_scores(docs: DataFrame, model: tuple[Windows, np.ndarray], name: str = "toxicity") -> DataFrame:
+    """All columns of ``docs`` and ``name``, the probability that the text is toxic.
 
     Every text is read whole where it lies, without a shuffle. Null and empty
     texts and texts without words show no evidence and get the lowest score.
@@ -168,6 +169,5 @@ def toxicity_scores(docs: DataFrame, model: tuple[Windows, np.ndarray]) -> DataF
             yield pa.record_batch([batch.column("_document"), pa.array(scores)], names=["_document", "_toxicity"])
 
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_document"))
-    kind = whole.schema["_document"].dataType.simpleString()
-    return whole.mapInArrow(score, f"_document {kind}, _toxicity double").select(
-        "_document.*", F.col("_toxicity").alias("toxicity"))
+    return whole.mapInArrow(score, StructType([*whole.schema.fields, StructField("_toxicity", DoubleType())])).select(
+        "_document.*", F.col("_toxicity").alias(name))

@@ -47,7 +47,9 @@ class UnitEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings are ordinary text
+        # Strings such as <|endoftext|> are one id of their own wherever they stand in a text.
+        self.special = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.around_special = re.compile(f"({'|'.join(map(re.escape, self.special))})")
         self.border = self.tokenizer.encode(BORDER, add_special_tokens=False).ids
         alone, both, space, upper = (e.ids for e in self.tokenizer.encode_batch_fast(
             ["a", "a a", " ", "A"], add_special_tokens=False))
@@ -71,9 +73,15 @@ class UnitEncoder:
                 start = end
         return out
 
+    def _has_special(self, text: str) -> bool:
+        return any(map(text.__contains__, self.special))
+
     def _units(self, text: str) -> list[str]:
         """Cut a text; where white space or case change no id, words that differ in them are one."""
-        if self.one_case and _is_latin(text):
+        if self._has_special(text):
+            parts = filter(None, self.around_special.split(text))
+            return [u for part in parts for u in ([part] if part in self.special else self._units(part))]
+        if self.one_case and _is_latin(text) and not self._has_special(text.lower()):
             text = text.lower()
         if self.only_words and not SEPARATORS.search(text):
             return [f" {w}" for w in text.split()]

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from ringside.llm.best_fit import best_fit_decreasing, pack_documents
 from ringside.llm.packed_ids import pack, unpack
-from ringside.llm.piece_bpe import encode_and_decode
+from ringside.llm.piece_bpe import LONG_WORD, PieceTable, encode_and_decode
 from ringside.llm.token_files import read_token_files, write_token_files
 from ringside.llm.word_units import UnitEncoder, tokenizer_file
 
@@ -25,10 +27,13 @@ def test_packed_ids_round_trip(n, high):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_words_encode_as_whole_texts(tokenizers, rows, name):
-    encoder = UnitEncoder(tokenizer_file(name, tokenizers))
-    texts = [r[1] or "" for r in rows] + ["It's <|endoftext|>\x01 \x1c a", "A  b\n\nC d", "École É."]
-    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
-    assert encoder.encode(texts) == [np.array(e.ids, "<u4").tobytes() for e in whole]
+    path = tokenizer_file(name, tokenizers)
+    texts = [r[1] or "" for r in rows] + [
+        "<|endoftext|>", "a <|endoftext|><|endoftext|> B\n", "Ж<|endoftext|>Ж <|EndOfText|>",
+        "end<|ENDOFTEXT|> <|startoftext|>Of  <|endoftext|> text <|endoftext",
+        "It's <|endoftext|>\x01 \x1c a", "A  b\n\nC d", "École É."]
+    whole = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert UnitEncoder(path).encode(texts) == [np.array(e.ids, "<u4").tobytes() for e in whole]
 
 
 def test_token_files_keep_order_and_ids(spark, docs, no_docs, rows, tokenizers, tmp_path):
@@ -77,3 +82,14 @@ def test_pieces_equal_the_library(docs, no_docs, rows, tokenizers):
                 for i, t, *_ in rows for ids in [model.encode(t or "")]]
     assert sorted(map(tuple, encode_and_decode(docs, path).collect()), key=repr) == sorted(expected, key=repr)
     assert encode_and_decode(no_docs, path).count() == 0
+
+
+def test_unbroken_texts_encode_like_the_library(tokenizers):
+    from sentencepiece import SentencePieceProcessor
+
+    path, draw = tokenizer_file("piece_bpe_32k.model", tokenizers), random.Random(5)
+    letters = ["etaoinsr", "abcdefghijklmnopqrstuvwxyz", "的一是不了人我在有他", "aé中\U0001f600Ж-1", "a"]
+    texts = ["".join(draw.choices(some, k=n)) for some in letters for n in (2, 30, LONG_WORD, LONG_WORD + 1, 20_000)]
+    model = SentencePieceProcessor(model_file=path)
+    found = [np.frombuffer(ids, "<u4").tolist() for ids, _ in PieceTable(path).encode(texts)]
+    assert found == [model.encode(t) for t in texts]
