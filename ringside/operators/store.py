@@ -229,17 +229,17 @@ def fight_stats(candidates: DataFrame, previous: DataFrame | None = None) -> Dat
 
 def constraint_rejects(
     fighters_df: DataFrame,
-    fighter_stats_df: DataFrame,
-    fights_df: DataFrame,
-    fight_stats_df: DataFrame,
+    fighter_stats_df: DataFrame | None = None,
+    fights_df: DataFrame | None = None,
+    fight_stats_df: DataFrame | None = None,
 ) -> DataFrame:
     """Candidate store rows breaking an enum, not-null, unique or foreign-key rule.
 
     Each rejected row appears once, under the first rule it breaks in that
-    order, with the offending column and its natural key as text.
+    order, with the offending column and its natural key as text. Tables left out
+    are not judged; facts of fights need the fights.
     """
     fighter_ids = fighters_df.select(F.col("id").alias("_fid")).distinct()
-    fight_ids = fights_df.select(F.col("id").alias("_fight")).distinct()
 
     def judge(df: DataFrame, table: str, key: Column,
               checks: list[tuple[str, str, Column]]) -> DataFrame:
@@ -272,49 +272,53 @@ def constraint_rejects(
         ("unique", "id", F.col("_one_name")),
     ])
 
-    fs = fighter_stats_df.withColumn("_n", copies("fighter_id", "property", "type")).join(
-        fighter_ids, F.col("fighter_id") == F.col("_fid"), "left")
-    out = out.unionByName(judge(
-        fs, "fighter_stats",
-        F.concat_ws("|", F.col("fighter_id").cast("string"), "property", "type"), [
-            ("enum", "property", known("property", list(PROFILE_PROPERTIES))),
-            ("enum", "type", known("type", STAT_TYPES)),
-            *present("fighter_id", "property", "type", "value"),
-            ("unique", "fighter_id", F.col("_n") == 1),
-            ("foreign_key", "fighter_id", F.col("_fid").isNotNull()),
-        ]))
-
-    fi = fights_df.withColumn("lo", F.least("fighter_id", "opponent_id")) \
-        .withColumn("hi", F.greatest("fighter_id", "opponent_id"))
-    fi = fi.withColumn("_n", copies("date", "lo", "hi"))
-    for c in ("fighter_id", "opponent_id", "winner_id"):
-        fi = fi.join(fighter_ids.withColumnRenamed("_fid", f"_{c}"),
-                     F.col(c) == F.col(f"_{c}"), "left")
-    out = out.unionByName(judge(
-        fi, "fights",
-        F.concat_ws("|", F.col("date").cast("string"), F.col("lo").cast("string"),
-                    F.col("hi").cast("string")), [
-            ("enum", "method", known("method", METHODS)),
-            *present("date", "method", "duration", "fighter_id", "opponent_id", "winner_id"),
-            ("unique", "date", F.col("_n") == 1),
-            ("foreign_key", "fighter_id", F.col("_fighter_id").isNotNull()),
-            ("foreign_key", "opponent_id", F.col("_opponent_id").isNotNull()),
-            ("foreign_key", "winner_id", F.col("_winner_id").isNotNull()),
-        ]))
-
-    st = fight_stats_df.withColumn("_mk", modifier_key(F.col("modifier")))
-    st = st.withColumn("_n", copies(*FACT_KEYS)) \
-        .join(fighter_ids, F.col("fighter_id") == F.col("_fid"), "left") \
-        .join(fight_ids, F.col("fight_id") == F.col("_fight"), "left")
-    out = out.unionByName(judge(
-        st, "fight_stats",
-        F.concat_ws("|", F.col("fight_id").cast("string"), F.col("fighter_id").cast("string"),
-                    "property", F.coalesce("modifier", F.lit("")), "type"), [
-            ("enum", "modifier", known("modifier", MODIFIERS)),
-            ("enum", "type", known("type", STAT_TYPES)),
-            *present("fight_id", "fighter_id", "property", "type", "value"),
-            ("unique", "property", F.col("_n") == 1),
-            ("foreign_key", "fighter_id", F.col("_fid").isNotNull()),
-            ("foreign_key", "fight_id", F.col("_fight").isNotNull()),
-        ]))
+    if fighter_stats_df is not None:
+        fs = fighter_stats_df.withColumn("_n", copies("fighter_id", "property", "type")).join(
+            fighter_ids, F.col("fighter_id") == F.col("_fid"), "left")
+        out = out.unionByName(judge(
+            fs, "fighter_stats",
+            F.concat_ws("|", F.col("fighter_id").cast("string"), "property", "type"), [
+                ("enum", "property", known("property", list(PROFILE_PROPERTIES))),
+                ("enum", "type", known("type", STAT_TYPES)),
+                *present("fighter_id", "property", "type", "value"),
+                ("unique", "fighter_id", F.col("_n") == 1),
+                ("foreign_key", "fighter_id", F.col("_fid").isNotNull()),
+            ]))
+
+    if fights_df is not None:
+        fi = fights_df.withColumn("lo", F.least("fighter_id", "opponent_id")) \
+            .withColumn("hi", F.greatest("fighter_id", "opponent_id"))
+        fi = fi.withColumn("_n", copies("date", "lo", "hi"))
+        for c in ("fighter_id", "opponent_id", "winner_id"):
+            fi = fi.join(fighter_ids.withColumnRenamed("_fid", f"_{c}"),
+                         F.col(c) == F.col(f"_{c}"), "left")
+        out = out.unionByName(judge(
+            fi, "fights",
+            F.concat_ws("|", F.col("date").cast("string"), F.col("lo").cast("string"),
+                        F.col("hi").cast("string")), [
+                ("enum", "method", known("method", METHODS)),
+                *present("date", "method", "duration", "fighter_id", "opponent_id", "winner_id"),
+                ("unique", "date", F.col("_n") == 1),
+                ("foreign_key", "fighter_id", F.col("_fighter_id").isNotNull()),
+                ("foreign_key", "opponent_id", F.col("_opponent_id").isNotNull()),
+                ("foreign_key", "winner_id", F.col("_winner_id").isNotNull()),
+            ]))
+
+    if fight_stats_df is not None:
+        fight_ids = fights_df.select(F.col("id").alias("_fight")).distinct()
+        st = fight_stats_df.withColumn("_mk", modifier_key(F.col("modifier")))
+        st = st.withColumn("_n", copies(*FACT_KEYS)) \
+            .join(fighter_ids, F.col("fighter_id") == F.col("_fid"), "left") \
+            .join(fight_ids, F.col("fight_id") == F.col("_fight"), "left")
+        out = out.unionByName(judge(
+            st, "fight_stats",
+            F.concat_ws("|", F.col("fight_id").cast("string"), F.col("fighter_id").cast("string"),
+                        "property", F.coalesce("modifier", F.lit("")), "type"), [
+                ("enum", "modifier", known("modifier", MODIFIERS)),
+                ("enum", "type", known("type", STAT_TYPES)),
+                *present("fight_id", "fighter_id", "property", "type", "value"),
+                ("unique", "property", F.col("_n") == 1),
+                ("foreign_key", "fighter_id", F.col("_fid").isNotNull()),
+                ("foreign_key", "fight_id", F.col("_fight").isNotNull()),
+            ]))
     return out

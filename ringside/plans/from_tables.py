@@ -264,9 +264,11 @@ def features_with_new_pages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _store(spark: SparkSession, base: str):
-    from ringside.plans.store_build import StoreBuild
+    """The store kept for this folder of raw tables."""
+    from ringside.plans.store_build import Store
+    from ringside.session import shared_dir
 
-    return StoreBuild(Stages(spark, base))
+    return Store(Stages(spark, base), f"{shared_dir(spark)}/store/{_folder_key(base)}")
 
 
 def _name_requests(stages: Stages) -> DataFrame:
@@ -292,7 +294,10 @@ def load_store_fight_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def store_constraint_rejects(spark: SparkSession, base: str) -> DataFrame:
-    return _store(spark, base).rejects()
+    """Rows of the raw tables that a load of an empty store would reject."""
+    from ringside.plans.store_build import StoreBuild
+
+    return StoreBuild(Stages(spark, base)).rejects()
 
 
 def _folder_key(base: str) -> str:
@@ -305,9 +310,9 @@ def _folder_key(base: str) -> str:
 def seed_store(spark: SparkSession, base: str) -> DataFrame:
     """Load the raw tables into the store kept for this folder; a second load changes nothing."""
     from ringside.plans.store_build import seed
-    from ringside.session import shared_dir
 
-    return seed(spark, Stages(spark, base), f"{shared_dir(spark)}/store/{_folder_key(base)}")
+    store = _store(spark, base)
+    return seed(spark, store.s, store.root)
 
 
 def update_store(spark: SparkSession, base: str, cut_off: str = "2022-01-01") -> DataFrame:
@@ -414,8 +419,9 @@ def fights_latest_first(spark: SparkSession, base: str) -> DataFrame:
 
 def weight_class_percentiles(spark: SparkSession, base: str) -> DataFrame:
     from ringside.operators import store_queries as SQ
+    from ringside.plans.store_build import StoreBuild
 
-    return SQ.weight_class_percentiles(_store(spark, base).profiles_with_class)
+    return SQ.weight_class_percentiles(StoreBuild(Stages(spark, base)).profiles_with_class)
 
 
 def clean_all_tables(spark: SparkSession, base: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ringside.operators import store as S
 from ringside.plans import artifacts as A
 from ringside.plans.stages import Stages
-from ringside.plans.store_build import STORE_TABLES, seed, stored_tables, update
+from ringside.plans.store_build import STORE_TABLES, Store, seed, stored_tables, update
 from tests.conftest import rows_of_spark
 
 
@@ -47,6 +47,31 @@ def test_updates_of_a_store_in_use(spark, small_dir, monkeypatch):
     assert A.latest_version(spark, root) == current
 
 
+def test_tables_are_loaded_once_and_when_raw_files_change(spark, small_dir, tmp_path):
+    folder, root = str(tmp_path / "raw"), str(tmp_path / "store")
+    names = ["fighter_tott", "event_details", "fight_results", "fight_stats"]
+    for name in names:
+        spark.read.parquet(f"{small_dir}/{name}.parquet").where("scraped_at < '2015-01-01'").write.parquet(f"{folder}/{name}.parquet")
+    known = Store(Stages(spark, folder), root).fighters.count()
+    assert set(stored_tables(spark, root)) == {"fighters"}
+    facts = Store(Stages(spark, folder), root).fight_stats.count()
+    assert facts > 0 and set(stored_tables(spark, root)) == {"fighters", "fights", "fight_stats"}
+    version = A.latest_version(spark, root)
+    store = Store(Stages(spark, folder), root)
+    assert (store.fighters.count(), store.fight_stats.count()) == (known, facts)
+    assert A.latest_version(spark, root) == version
+
+    spark.read.parquet(f"{small_dir}/fighter_tott.parquet").where("scraped_at >= '2015-01-01'").write.mode(
+        "append").parquet(f"{folder}/fighter_tott.parquet")
+    later = Store(Stages(spark, folder), root)
+    assert later.fighters.count() > known and A.latest_version(spark, root) != version
+    requests = later.fighters.orderBy("name").limit(3).select("name")
+    found = later.sql("select f.name, s.value from {asked} join {fighters} f using (name) join {fighter_stats} s "
+                      "on s.fighter_id = f.id where s.property = :property and s.type = 'total'",
+                      {"property": "reach"}, asked=requests)
+    assert sorted(r.name for r in found.collect()) == sorted(r.name for r in requests.collect())
+
+
 def test_changes_between_versions(spark):
     kind = "k int, m string, v double, t string"
     before = spark.createDataFrame([(1, None, 1.0, "a"), (2, "x", 2.0, "a"), (3, "x", None, "a"), (4, "x", 0.0, "a")], kind)
