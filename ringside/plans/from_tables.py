@@ -211,6 +211,21 @@ def shared_name_report(spark: SparkSession, base: str) -> DataFrame:
     return shared_names(s.raw("fighter_tott"), s.results)
 
 
+def profile_versions(spark: SparkSession, base: str) -> DataFrame:
+    """What was known of each fighter's size, stance and birth date over time."""
+    from ringside.operators.profile_versions import profile_versions as versions
+
+    return versions(Stages(spark, base).raw("fighter_tott"))
+
+
+def common_opponents(spark: SparkSession, base: str) -> DataFrame:
+    """Records of both sides of each upcoming matchup against the opponents they share, in every division."""
+    from ringside.operators.common_opponents import common_opponents as compare
+
+    s = Stages(spark, base)
+    return compare(C.results_with_scrape(s.raw("fight_results"), s.events, every_division=True), s.requests())
+
+
 def fighter_strength(spark: SparkSession, base: str) -> DataFrame:
     """Strength of all fighters from their decided bouts in every division."""
     from ringside.operators.strength import fighter_strength as rate
