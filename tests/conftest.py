@@ -63,6 +63,29 @@ def rows_of_spark(df) -> list[tuple]:
     return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=repr)
 
 
+def steps_of(df) -> list:
+    """The operators that a collected ``df`` ran, as Spark's own plan nodes."""
+    todo, found = [df._jdf.queryExecution().executedPlan()], []
+    while todo:
+        node = todo.pop()
+        found.append(node)
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            todo.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            todo.append(node.plan())
+        else:
+            children = node.children()
+            todo += [children.apply(i) for i in range(children.size())]
+    return found
+
+
+def most_rows(df) -> int:
+    """The most rows that any operator of a collected ``df`` put out."""
+    rows = [node.metrics().get("numOutputRows") for node in steps_of(df)]
+    return max(r.get().value() for r in rows if r.isDefined())
+
+
 def rows_of_pandas(pdf, columns) -> list[tuple]:
     pdf = pdf[columns].astype(object)
     pdf = pdf.where(pdf.notna(), None)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ringside.operators.common_opponents import common_opponents
 from ringside.operators.profile_versions import profile_versions
 from ringside.plans import from_tables as Q
-from tests.conftest import rows_of_spark
+from tests.conftest import most_rows, rows_of_spark
 
 
 def test_common_opponents_equal_a_count_by_hand(spark):
@@ -33,6 +33,17 @@ def test_common_opponents_equal_a_count_by_hand(spark):
     assert expected and rows_of_spark(found) == sorted(expected, key=repr)
 
 
+def test_common_opponents_of_a_very_long_career_start_from_the_other_side(spark):
+    """Made-up career: 3,000 opponents, asked about on 50 days against a fighter who met two of them."""
+    bouts = spark.range(3000).selectExpr("'Busy' fighter_a", "concat('N', id) fighter_b", "date'2020-01-01' date", "1 outcome")
+    bouts = bouts.union(spark.range(2).selectExpr("'Rare'", "concat('N', id)", "date'2020-01-02'", "0"))
+    requests = spark.range(50).selectExpr("'Busy' fighter", "'Rare' opponent", "date_add(date'2021-01-01', cast(id as int)) date")
+    found = common_opponents(bouts, requests)
+    rows = found.collect()
+    assert len(rows) == 100 and {tuple(r)[4:] for r in rows} == {(1, 0, 0, 1)}
+    assert most_rows(found) < 10_000
+
+
 def test_profiles_that_change_and_change_back(spark):
     def at(day):
         return datetime(2020, 1, day)
