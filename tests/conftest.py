@@ -80,9 +80,9 @@ def steps_of(df) -> list:
     return found
 
 
-def most_rows(df) -> int:
-    """The most rows that any operator of a collected ``df`` put out."""
-    rows = [node.metrics().get("numOutputRows") for node in steps_of(df)]
+def most_rows(df, metric: str = "numOutputRows") -> int:
+    """The most rows that any operator of a collected ``df`` put out, or the largest value of another metric."""
+    rows = [node.metrics().get(metric) for node in steps_of(df)]
     return max(r.get().value() for r in rows if r.isDefined())
 
 
