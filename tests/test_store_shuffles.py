@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ringside.operators import store as S
 from ringside.operators import store_queries as SQ
-from tests.conftest import most_rows
+from tests.conftest import most_rows, steps_of
 
 SHUFFLED = "shuffleRecordsWritten"
 
@@ -47,3 +47,10 @@ def test_facts_are_judged_side_by_side(store):
     rejects = S.constraint_rejects(fighters, None, fights, facts.unionByName(orphan).coalesce(1))
     assert {(r.rule, r.column) for r in rejects.collect()} == {("foreign_key", "fight_id")} and len(rejects.collect()) == 46
     assert most_rows(rejects, SHUFFLED) < 1000
+
+
+def test_classes_join_facts_without_being_sent_to_every_task(store):
+    fighters, _, facts = store
+    classes = SQ.facts_by_weight_class(facts, fighters)
+    assert {tuple(r)[3:] for r in classes.collect()} == {(400, 1.5, 1.0, 2.0)}
+    assert "BroadcastHashJoinExec" not in {node.getClass().getSimpleName() for node in steps_of(classes)}
