@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ringside.operators import store as S
 from ringside.operators import store_queries as SQ
-from tests.conftest import most_rows, steps_of
+from tests.conftest import most_rows, rows_of_spark, steps_of
 
 SHUFFLED = "shuffleRecordsWritten"
 
@@ -54,3 +54,12 @@ def test_classes_join_facts_without_being_sent_to_every_task(store):
     classes = SQ.facts_by_weight_class(facts, fighters)
     assert {tuple(r)[3:] for r in classes.collect()} == {(400, 1.5, 1.0, 2.0)}
     assert "BroadcastHashJoinExec" not in {node.getClass().getSimpleName() for node in steps_of(classes)}
+
+
+def test_both_sides_of_a_fact_meet_without_being_sent_to_every_task(store):
+    diffs = SQ.long_differentials(store[2])
+    ages = diffs.where("property = 'age' and fight_id = 3")
+    assert rows_of_spark(ages.select("fighter_id", "type", "value")) == sorted(
+        [(6, "total", 1.0), (7, "total", 2.0), (6, "differential", -0.333333), (7, "differential", 0.333333)], key=repr)
+    assert len(diffs.collect()) == 200 * 2 * (23 * 2 + 11 * 2)
+    assert "BroadcastHashJoinExec" not in {node.getClass().getSimpleName() for node in steps_of(diffs)}
