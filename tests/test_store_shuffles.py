@@ -63,3 +63,11 @@ def test_both_sides_of_a_fact_meet_without_being_sent_to_every_task(store):
         [(6, "total", 1.0), (7, "total", 2.0), (6, "differential", -0.333333), (7, "differential", 0.333333)], key=repr)
     assert len(diffs.collect()) == 200 * 2 * (23 * 2 + 11 * 2)
     assert "BroadcastHashJoinExec" not in {node.getClass().getSimpleName() for node in steps_of(diffs)}
+
+
+def test_averages_read_only_facts_of_requested_fighters(spark, store):
+    fighters, fights, facts = store
+    requests = spark.createDataFrame([("N7", date(2020, 6, 1)), ("Nobody", date(2020, 6, 1))], "fighter string, as_of date")
+    found = SQ.fact_averages_before(requests, fighters, facts, fights)
+    assert {(r.fighter, r.career_avg, r.year_avg) for r in found.collect()} == {("N7", 2.0, 2.0), ("Nobody", 0.0, 0.0)}
+    assert most_rows(found, SHUFFLED) < 1000
