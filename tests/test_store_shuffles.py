@@ -23,7 +23,7 @@ def store(spark):
         (F.col("id") * 2).alias("fighter_id"), (F.col("id") * 2 + 1).alias("opponent_id"), (F.col("id") * 2).alias("winner_id"))
     fighters = spark.range(400).select("id", F.concat(F.lit("N"), "id").alias("name"), F.lit(date(1990, 1, 1)).alias("date_of_birth"),
                                        F.lit("lightweight").alias("weight_class"))
-    facts = spark.range(0, 400, 1, 1).select(
+    facts = spark.range(0, 400, 1, 4).select(
         F.floor(F.col("id") / 2).alias("fight_id"), F.col("id").alias("fighter_id"),
         F.inline(F.array(*[F.struct(F.lit(p).alias("property"), F.lit(m).cast("string").alias("modifier"),
                                     F.lit("total").alias("type"), (F.col("id") % 2 + 1.0).alias("value"))
@@ -44,7 +44,7 @@ def test_summaries_read_only_facts_of_requested_fighters(spark, store):
 def test_facts_are_judged_side_by_side(store):
     fighters, fights, facts = store
     orphan = facts.where("fight_id = 3").withColumn("fight_id", F.lit(999).cast("long"))
-    rejects = S.constraint_rejects(fighters, None, fights, facts.unionByName(orphan).coalesce(1))
+    rejects = S.constraint_rejects(fighters, None, fights, facts.unionByName(orphan))
     assert {(r.rule, r.column) for r in rejects.collect()} == {("foreign_key", "fight_id")} and len(rejects.collect()) == 46
     assert most_rows(rejects, SHUFFLED) < 1000
 
