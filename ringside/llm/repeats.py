@@ -2,9 +2,10 @@
 
 First, suffixes are kept only where a text's content selects them: at the
 smallest hash of an eight-word run in every window. Equal passages select equal
-places, so only around places whose next words occur in two documents can a
-passage begin. All suffixes there are sorted by their first words, as many as a
-passage needs, and documents that meet in the order share a passage.
+places, their anchors, so only before an anchor whose next words occur in two
+documents can a shared passage begin. All suffixes there are sorted by their
+anchor and by their first words, as many as a passage needs, and documents that
+meet in the order share a passage.
 """
 
 from __future__ import annotations
@@ -23,31 +24,39 @@ from ringside.session import shared_dir
 
 MIN_WORDS = 50
 RUN = 8
-SUFFIX = "start bigint, doc_key bigint, doc_id bigint, place int"
-PLACES = "start bigint, doc_key bigint, doc_id bigint, other_id bigint, places array<int>"
+ANCHOR = "doc_key bigint, first int, last int, key bigint"
+SUFFIX = "key bigint, start bigint, doc_key bigint, doc_id bigint, anchor int, place int"
+PLACES = "start bigint, doc_key bigint, doc_id bigint, other_id bigint, first int, last int"
 PASSAGE = "doc_id bigint, first_word int, n_words int, other_id bigint"
 
 
-def suffix_places(hashes: np.ndarray, ends: np.ndarray, window: int) -> np.ndarray:
-    """Places where a run of ``RUN`` words has the smallest hash of some window of its text."""
+def anchors(hashes: np.ndarray, ends: np.ndarray, min_words: int, window: int) -> tuple[np.ndarray, ...]:
+    """Places that passages of ``min_words`` words select, each with the first and last passage that selects it.
+
+    A passage selects the run of ``RUN`` words with the smallest hash among the first ``window`` runs in it.
+    """
     runs = run_hashes(hashes, RUN)
-    if len(runs) < window:
-        return np.zeros(0, np.int64)
-    least = np.lib.stride_tricks.sliding_window_view(runs, window).argmin(axis=1) + np.arange(len(runs) - window + 1)
-    text = np.searchsorted(ends, np.arange(len(least)), side="right")
-    return np.unique(least[np.arange(len(least)) + window + RUN - 1 <= ends[text]])
+    if len(hashes) < min_words:
+        return (np.zeros(0, np.int64),) * 3
+    begin = np.arange(len(hashes) - min_words + 1)
+    least = np.lib.stride_tricks.sliding_window_view(runs, window)[:len(begin)].argmin(axis=1) + begin
+    begin = begin[begin + min_words <= ends[np.searchsorted(ends, begin, side="right")]]
+    least = least[begin]
+    # Places never go back from one passage to the next, so the passages of a place lie side by side.
+    new = np.flatnonzero(np.r_[True, least[1:] != least[:-1]][:len(least)])
+    return least[new], begin[new], begin[np.r_[new[1:], len(begin)][:len(new)] - 1]
 
 
 def _compare(table: pa.Table) -> list[pa.Table]:
-    """Places of each document whose suffix begins as another document's, from one range of the order.
+    """Where documents begin as another document does, from one range of the order: a row per anchor.
 
     The first and last beginning may go on in other ranges; their places carry
     the beginning and no other document yet.
     """
-    start, doc = table["start"].to_numpy(), table["doc_key"].to_numpy()
-    order = np.lexsort((doc, start))
-    start, doc = start[order], doc[order]
-    border = np.flatnonzero(np.r_[True, start[1:] != start[:-1], True])
+    key, start, doc = (table[name].to_numpy() for name in ("key", "start", "doc_key"))
+    order = np.lexsort((doc, start, key))
+    key, start, doc = key[order], start[order], doc[order]
+    border = np.flatnonzero(np.r_[True, (start[1:] != start[:-1]) | (key[1:] != key[:-1]), True])
     size = np.diff(border)
     low, high = np.repeat(border[:-1], size), np.repeat(border[1:] - 1, size)
     open_ended = (low == 0) | (high == len(doc) - 1)
@@ -57,29 +66,31 @@ def _compare(table: pa.Table) -> list[pa.Table]:
         other = np.where(doc[rows] == doc[low[rows]], high[rows], low[rows])
         found.append(pa.table({
             "start": pa.array(start[rows], mask=~ends), "doc_key": own["doc_key"], "doc_id": own["doc_id"],
-            "other_id": table["doc_id"].take(pa.array(order[other], mask=ends)), "place": own["place"],
-        }).group_by(["start", "doc_key", "doc_id", "other_id"]).aggregate([("place", "list")]).select(
-            ["start", "doc_key", "doc_id", "other_id", "place_list"]).rename_columns(
-            ["start", "doc_key", "doc_id", "other_id", "places"]))
+            "other_id": table["doc_id"].take(pa.array(order[other], mask=ends)), "anchor": own["anchor"],
+            "place": own["place"],
+        }).group_by(["start", "doc_key", "doc_id", "anchor"]).aggregate(
+            [("other_id", "min"), ("place", "min"), ("place", "max")]).select(
+            ["start", "doc_key", "doc_id", "other_id_min", "place_min", "place_max"]).rename_columns(
+            ["start", "doc_key", "doc_id", "other_id", "first", "last"]))
     return found
 
 
 def _join_places(batch: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
     """One row per passage: what overlapping repeats of ``min_words`` words cover in a document."""
     runs = batch.column("runs")
-    places, others = (pc.list_flatten(runs).field(i) for i in (0, 1))
-    run = pc.list_parent_indices(places)
-    text = pc.list_parent_indices(runs).take(run).to_numpy()
-    place = pc.list_flatten(places).to_numpy()
-    order = np.lexsort((place, text))
-    text, place = text[order], place[order]
-    first = np.r_[True, (text[1:] != text[:-1]) | (place[1:] >= place[:-1] + min_words)]
-    least = pa.table({"passage": np.cumsum(first), "other": others.take(run).take(pa.array(order))}).group_by(
+    text = pc.list_parent_indices(runs).to_numpy()
+    first, last, others = (pc.list_flatten(runs).field(i) for i in range(3))
+    order = np.lexsort((first.to_numpy(), text))
+    text, first = text[order].astype(np.int64), first.to_numpy()[order]
+    # The last repeat so far in the same text; a later text outweighs all places.
+    last = (np.maximum.accumulate(text << 32 | last.to_numpy()[order]) & 0xFFFFFFFF).astype(np.int32)
+    new = np.r_[True, (text[1:] != text[:-1]) | (first[1:] >= last[:-1] + min_words)]
+    least = pa.table({"passage": np.cumsum(new), "other": others.take(pa.array(order))}).group_by(
         "passage").aggregate([("other", "min")]).sort_by("passage")["other_min"].combine_chunks()
-    at = np.flatnonzero(first)
+    at = np.flatnonzero(new)
     return pa.record_batch({
-        "doc_id": batch.column("doc_id").take(pa.array(text[at])), "first_word": pa.array(place[at]),
-        "n_words": pa.array(place[np.r_[at[1:], len(place)] - 1] + np.int32(min_words) - place[at]), "other_id": least})
+        "doc_id": batch.column("doc_id").take(pa.array(text[at])), "first_word": pa.array(first[at]),
+        "n_words": pa.array(last[np.r_[at[1:], len(last)] - 1] + np.int32(min_words) - first[at]), "other_id": least})
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -90,15 +101,16 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     are one passage. Texts that are null, empty or shorter have none, and a
     passage repeated only inside one document does not count.
 
-    First only hashes of the selected suffixes' beginnings are counted. Texts
-    are then read again for all suffixes near a beginning that two documents
-    have. These are sorted over all tasks, also within a frequent passage; a
-    beginning at the edge of a task's range is settled over all ranges, so the
-    result does not depend on their number.
+    First only hashes of the anchors' next words are counted. Texts are then
+    read again for all suffixes of anchors that two documents have. These are
+    sorted over all tasks, also within a frequent passage; a beginning at the
+    edge of a task's range is settled over all ranges, so the result does not
+    depend on their number. Suffixes of one anchor stay together in the order,
+    so what is found about them is one row, however many tasks there are.
     """
     shared_dir(docs.sparkSession)
-    window = min_words // 2 + 1
-    sure = min_words - window + 1  # words after a suffix's start that any repeat shares
+    window = min(min_words // 2, min_words - RUN) + 1
+    sure = min_words - window + 1  # words after an anchor that any repeat shares
 
     key: Column = F.xxhash64("doc_id", "text")
     texts = docs.select(key.alias("doc_key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -108,14 +120,13 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             said, keys = batch.column(1).to_pylist(), batch.column(0).to_numpy()
             for a, b in slices(said):
                 hashes, ends = hash_words(said[a:b], str.split)
-                places = suffix_places(hashes, ends, window)
+                places, first, last = anchors(hashes, ends, min_words, window)
                 text = np.searchsorted(ends, places, side="right")
-                fits = places + sure <= ends[text]
-                places, text = places[fits], text[fits]
-                starts = np.r_[0, ends[:-1]]
+                starts = np.r_[0, ends[:-1]][text]
                 yield pa.record_batch({
                     "doc_key": pa.array(keys[a:b][text]),
-                    "place": pa.array((places - starts[text]).astype(np.int32)),
+                    "first": pa.array((first - starts).astype(np.int32)),
+                    "last": pa.array((last - starts).astype(np.int32)),
                     "key": pa.array(run_hashes(hashes, sure)[places].view(np.int64) if len(places) else [], pa.int64())})
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,23 +134,18 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             said = batch.column("text").to_pylist()
             for a, b in slices(said):
                 hashes, ends = hash_words(said[a:b], str.split)
-                places = batch.column("places").slice(a, b - a).to_pylist()
-                starts = np.r_[0, ends[:-1]]
-                first = np.repeat(starts, [len(p) for p in places])
-                at = np.concatenate([np.array(p, np.int64) for p in places]) + first
-                # A passage that selects a place begins less than a window before it.
-                near = np.zeros(len(hashes) + 1, np.int64)
-                np.add.at(near, np.maximum(at - window + 1, first), 1)
-                np.add.at(near, at + 1, -1)
-                begin = np.flatnonzero(np.cumsum(near) > 0)
-                text = np.searchsorted(ends, begin, side="right")
-                fits = begin + min_words <= ends[text]
-                begin, text = begin[fits], text[fits]
+                own = batch.column("anchors").slice(a, b - a)
+                text = np.repeat(np.arange(b - a), pc.list_value_length(own).to_numpy())
+                first, last, keys = (pc.list_flatten(own).field(i).to_numpy() for i in range(3))
+                size = last - first + 1
+                place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(first, size)
+                text, begin = np.repeat(text, size), place + np.repeat(np.r_[0, ends[:-1]][text], size)
                 pick = pa.array(text + a)
                 yield pa.record_batch({
-                    "start": pa.array(run_hashes(hashes, min_words)[begin].view(np.int64) if len(begin) else [], pa.int64()),
+                    "key": pa.array(np.repeat(keys, size)),
+                    "start": pa.array(run_hashes(hashes, min_words)[begin].view(np.int64)),
                     "doc_key": batch.column("doc_key").take(pick), "doc_id": batch.column("doc_id").take(pick),
-                    "place": pa.array((begin - starts[text]).astype(np.int32))})
+                    "anchor": pa.array(np.repeat(first, size)), "place": pa.array(place.astype(np.int32))})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = list(batches)
@@ -150,21 +156,20 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     def join_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (_join_places(batch, min_words) for batch in batches if len(batch))
 
-    suffixes = texts.select("doc_key", "text").mapInArrow(select, "doc_key bigint, place int, key bigint").checkpoint()
-    repeated = suffixes.groupBy("key").agg(F.min("doc_key").alias("low"), F.max("doc_key").alias("high")).where(
+    selected = texts.select("doc_key", "text").mapInArrow(select, ANCHOR).checkpoint()
+    repeated = selected.groupBy("key").agg(F.min("doc_key").alias("low"), F.max("doc_key").alias("high")).where(
         "low != high").select("key")
-    places = suffixes.join(repeated, "key").groupBy("doc_key").agg(F.collect_set("place").alias("places"))
-    compared = texts.join(places, "doc_key").mapInArrow(surround, SUFFIX).repartitionByRange("start", "doc_key").mapInArrow(
-        compare, PLACES).checkpoint()
+    own = selected.join(repeated, "key").groupBy("doc_key").agg(
+        F.collect_set(F.struct("first", "last", "key")).alias("anchors"))
+    compared = texts.join(own, "doc_key").mapInArrow(surround, SUFFIX).repartitionByRange(
+        "key", "start", "doc_key").mapInArrow(compare, PLACES).checkpoint()
 
     # At most two beginnings of each range are open, so their table is small.
     document = F.struct("doc_key", "doc_id")
-    edges = compared.where("start is not null").drop("other_id")
-    shared = edges.groupBy("start").agg(F.min(document).alias("low"), F.max(document).alias("high")).where(
-        "low.doc_key != high.doc_key")
-    settled = edges.join(F.broadcast(shared), "start").withColumn("other_id", F.when(
-        F.col("doc_key") == F.col("low.doc_key"), F.col("high.doc_id")).otherwise(F.col("low.doc_id")))
-    columns = ["doc_key", "doc_id", "places", "other_id"]
-    return compared.where("start is null").select(columns).union(settled.select(columns)).groupBy("doc_key").agg(
-        F.first("doc_id").alias("doc_id"), F.collect_list(F.struct("places", "other_id")).alias("runs")).mapInArrow(
+    shared = compared.where("start is not null").groupBy("start").agg(
+        F.min(document).alias("low"), F.max(document).alias("high")).where("low.doc_key != high.doc_key")
+    other = F.when(F.col("low").isNull(), F.col("other_id")).when(
+        F.col("doc_key") == F.col("low.doc_key"), F.col("high.doc_id")).otherwise(F.col("low.doc_id"))
+    return compared.join(F.broadcast(shared), "start", "left").where("start is null or low is not null").groupBy("doc_key").agg(
+        F.first("doc_id").alias("doc_id"), F.collect_list(F.struct("first", "last", other.alias("other_id"))).alias("runs")).mapInArrow(
         join_places, PASSAGE)

@@ -6,6 +6,8 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+from pyspark.sql.classic.dataframe import DataFrame
+
 from corpus_pipeline import drop_near_copies
 from ringside.llm.grace_dedup import distinct_documents, duplicate_groups
 from ringside.llm.jaccard_forest import prefix_length, similar_documents
@@ -83,3 +85,28 @@ def test_passages_around_a_frequent_block_are_found_in_many_partitions(spark):
         for key, value in before.items():
             spark.conf.set(key, value)
     assert expected and {(r.doc_id, w) for r in found for w in range(r.first_word, r.first_word + r.n_words)} == expected
+
+
+def test_rows_of_found_places_do_not_grow_with_partitions(spark, monkeypatch):
+    # Made-up texts: each shares all its words but for one in the middle with another.
+    texts = [prose(40 + i // 2, 300).split() for i in range(60)]
+    docs = spark.createDataFrame([(i, " ".join([*t[:150], f"own{i}", *t[150:]]), "en", None, 0) for i, t in enumerate(texts)], KINDS)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    checkpoint, rows = DataFrame.checkpoint, []
+
+    def counted(df, *args):
+        stored = checkpoint(df, *args)
+        if "other_id" in df.columns:
+            rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(DataFrame, "checkpoint", counted)
+    try:
+        for partitions in ("2", "40"):
+            for key, value in zip(before, (partitions, "false"), strict=True):
+                spark.conf.set(key, value)
+            assert {(r.first_word, r.n_words) for r in repeated_passages(docs).collect()} == {(0, 150), (151, 150)}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert rows[1] <= 1.2 * rows[0]
