@@ -7,11 +7,12 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from ringside.operators import bouts as B
 from ringside.operators import features as FT
 from ringside.operators import history as H
 from ringside.plans.stages import Stages
 from ringside.sources.raw import read_raw, read_raw_csv, write_csv
-from tests.conftest import rows_of_spark
+from tests.conftest import rows_of_spark, steps_of
 
 SPEC = H.FeatureSpec(measures=("sig_str_landed", "sig_str_absorbed", "control_time_diff"),
                      gap_measures=("sig_str_landed", "sig_str_absorbed"))
@@ -106,3 +107,12 @@ def test_hot_fighter_career_equals_filtered_full_outputs(spark, small_dir):
     top = [f for _, f in counts[:3]]
     want = full.where(F.col("fighter").isin(top)).select(*got.columns)
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_feature_table_shuffles_no_derived_columns(spark):
+    kinds = {"date": "date", "outcome": "int", **dict.fromkeys(("event", "bout", "fighter", "opponent", "method"), "string")}
+    columns = B.BOUT_COLUMNS + B.DIFF_COLUMNS
+    table = FT.feature_table(spark.createDataFrame([], ", ".join(f"{c} {kinds.get(c, 'double')}" for c in columns)))
+    widths = [step.output().size() for step in steps_of(table) if step.getClass().getSimpleName() == "ShuffleExchangeExec"]
+    # Four values of a measure are enough for its eight features.
+    assert widths and max(widths) < len(columns) + 4 * len(H.ALL_MEASURES) + 20
